@@ -412,3 +412,69 @@ def flatten_volume_records(volume_records: DataFrame, requests: DataFrame) -> Da
 def volume_record_rejects(volume_records: DataFrame, requests: DataFrame) -> DataFrame:
     """Decoded volumes set aside for a missing required field."""
     return split_volumes(decoded_volumes(volume_records, requests))[1]
+
+
+# ---------------------------------------------------------------------------
+# Accounting
+
+
+def harvest_report(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per landed request: pages and volumes from arrival to batch.
+
+    ``items_kept = rejected + duplicates_dropped + books_out`` holds by
+    construction: kept volumes are either rejected, or flattened and then
+    either the first copy of their id (``books_out``) or a later copy.
+    """
+    landed = parse_pages(result_pages).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("pages_landed")
+    )
+    terms = requests.select("request_id", trim_outer("search_key").alias("search_key"))
+    used = cut_pages(result_pages, requests).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("pages_used"), F.sum("n_items").cast("bigint").alias("items_seen")
+    )
+    reason = reject_reason()
+    kept = (
+        within_limit(used_volumes(result_pages, requests))
+        .groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("items_kept"),
+            F.count_if(reason.isNotNull()).alias("rejected"),
+            F.count_distinct(F.when(reason.isNull(), F.col("id"))).alias("books_out"),
+        )
+    )
+
+    def zero(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+
+    return (
+        landed.join(terms, "request_id", "left")
+        .join(used, "request_id", "left")
+        .join(kept, "request_id", "left")
+        .select(
+            "request_id",
+            "search_key",
+            "pages_landed",
+            zero("pages_used"),
+            zero("items_seen"),
+            zero("items_kept"),
+            zero("rejected"),
+            (
+                F.coalesce(F.col("items_kept"), F.lit(0))
+                - F.coalesce(F.col("rejected"), F.lit(0))
+                - F.coalesce(F.col("books_out"), F.lit(0))
+            ).cast("bigint").alias("duplicates_dropped"),
+            zero("books_out"),
+        )
+    )
+
+
+def reject_reason_summary(result_pages: DataFrame, requests: DataFrame,
+                          volume_records: DataFrame) -> DataFrame:
+    """Rejected volumes per trimmed term and reason, over landed pages and decoded volumes."""
+    from_pages = validate_volumes(result_pages, requests).select("search_key", "reason")
+    from_records = volume_record_rejects(volume_records, requests).select("search_key", "reason")
+    return (
+        from_pages.unionByName(from_records)
+        .groupBy("search_key", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
