@@ -312,7 +312,11 @@ def reject_reason() -> Column:
 
 def split_volumes(volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Volumes that can be flattened, and rejects (request_id, search_key, seq, book_id, reason)."""
-    tagged = volumes.withColumn("reason", reject_reason())
+    return split_tagged(volumes.withColumn("reason", reject_reason()))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Volumes carrying a ``reason`` column split into flattenable ones and rejects."""
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     rejects = tagged.where(F.col("reason").isNotNull()).select(
         "request_id", "search_key", "seq", F.col("id").alias("book_id"), "reason"

@@ -7,6 +7,7 @@ resumed by running it again with the same folder, without duplicate output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,14 @@ def harvest_pages(spark: SparkSession, requests: DataFrame, result_pages: DataFr
     unparsed = ingest.parse_pages(result_pages).where((F.col("status") == 200) & ~F.col("parsed"))
     write_once(spark, unparsed.drop("n_items"), f"{out}/unparsed_pages")
     kept = ingest.within_limit(ingest.used_volumes(result_pages, requests))
-    valid, rejects = ingest.split_volumes(kept)
-    write_once(spark, rejects, f"{out}/rejects")
-    return write_once(spark, ingest.first_copies(ingest.flatten(valid)), f"{out}/batches")
+    # Rejects and batches both come from the kept volumes: decode the pages once.
+    tagged = kept.withColumn("reason", ingest.reject_reason()).persist(StorageLevel.DISK_ONLY)
+    try:
+        valid, rejects = ingest.split_tagged(tagged)
+        write_once(spark, rejects, f"{out}/rejects")
+        return write_once(spark, ingest.first_copies(ingest.flatten(valid)), f"{out}/batches")
+    finally:
+        tagged.unpersist()
 
 
 def harvest_volume_records(spark: SparkSession, requests: DataFrame, volume_records: DataFrame,

@@ -1,20 +1,24 @@
 """The books store on Parquet, and restartable changes to it.
 
-Layout: a Parquet dataset partitioned by ``collection``, the search key trimmed
-of outer white space.  Each row keeps its exact ``search_key``; all spellings
-of one term (``'fiction'``, ``' fiction'``) share a partition, so replacing or
-deleting a collection rewrites exactly one partition with Spark's dynamic
-partition overwrite and leaves every other collection untouched.
-
-A collection that a change empties is overwritten with one tombstone row
-(all columns NULL, ``book_id`` included).  ``read_store`` drops tombstones;
+Layout: a Parquet dataset partitioned by ``bucket``, a hash of the collection
+key (the search key trimmed of outer white space) modulo a fixed bucket
+count.  All spellings of one term (``'fiction'``, ``' fiction'``) land in the
+same bucket, so replacing or deleting a collection rewrites only the buckets
+it touches, with Spark's dynamic partition overwrite; every other bucket is
+left alone.  The bucket count bounds the number of partition folders however
+many search terms exist, and a large collection is split over several files
+by the adaptive rebalance before writing.  A store is always used with the
+bucket count it was created with.
+
+A bucket that a change empties is overwritten with one tombstone row (all
+columns NULL, ``book_id`` included).  ``read_store`` drops tombstones;
 ``book_id`` is never NULL in a real row.  This keeps every change a plain
 overwrite of the partitions it touches, with no file deletion by this library.
 
 A change is applied in three committed steps, so a job stopped at any point
 can be re-run with the same result:
 
-1. the new content of every touched collection is written to a staging folder
+1. the new content of every touched bucket is written to a staging folder
    named after the change (skipped when that folder is already complete);
 2. the touched partitions are overwritten from the staging folder;
 3. the change id is appended to the progress table; changes already listed
@@ -23,85 +27,95 @@ can be re-run with the same result:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.store import apply_changes, collection_key
 from quire.schema import BOOK_COLUMNS, BOOK_FIELDS, BOOKS_SCHEMA
 
-COLLECTION = "collection"
-STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [T.StructField(COLLECTION, T.StringType())])
+BUCKET = "bucket"
+# Default number of buckets of a store; choose about one per gigabyte of books.
+DEFAULT_BUCKETS = 64
+STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
 _PROGRESS = T.StructType([T.StructField("change_id", T.StringType())])
-_KEYS = T.StructType([T.StructField("key", T.StringType())])
+_BUCKETS = T.StructType([T.StructField(BUCKET, T.IntegerType())])
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The store bucket of a collection key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's Hadoop file system (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(path).where(F.col("book_id").isNotNull())
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored books (25 columns), tombstones removed."""
-    return (
-        spark.read.schema(STORE_SCHEMA)
-        .parquet(path)
-        .where(F.col("book_id").isNotNull())
-        .select(*BOOK_COLUMNS)
-    )
+    return _stored_rows(spark, path).select(*BOOK_COLUMNS)
 
 
-def _partitioned(rows: DataFrame) -> DataFrame:
-    return rows.select(*BOOK_COLUMNS, collection_key().alias(COLLECTION))
+def _partitioned(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with their bucket, rebalanced for writing.
+
+    The rebalance keeps a bucket's rows together where they fit one output
+    partition and lets adaptive execution split a large bucket, so neither
+    many tiny files nor one oversized task come out of a write.
+    """
+    return rows.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET)).hint(
+        "rebalance", BUCKET
+    )
 
 
-def create_store(spark: SparkSession, books: DataFrame, path: str) -> None:
+def create_store(spark: SparkSession, books: DataFrame, path: str,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``books`` as a new store at ``path``, unless a complete store is already there."""
     if is_complete(spark, path):
         return
-    _partitioned(books).write.mode("overwrite").partitionBy(COLLECTION).parquet(path)
+    _partitioned(books, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def overwrite_collections(content: DataFrame, keys: DataFrame, path: str) -> None:
-    """Make each collection in ``keys`` hold exactly its rows of ``content``.
+def overwrite_buckets(content: DataFrame, touched: DataFrame, path: str, buckets: int) -> None:
+    """Make each bucket in ``touched`` hold exactly its rows of ``content``.
 
-    Collections without rows in ``content`` get a tombstone.  Only partitions
-    of the touched collections are replaced.
+    Buckets without rows in ``content`` get a tombstone.  Only the touched
+    partitions are replaced.
     """
-    rows = _partitioned(content)
-    present = rows.select(COLLECTION).distinct()
-    empty = keys.select(F.col("key").alias(COLLECTION)).distinct().join(
-        present, COLLECTION, "left_anti"
-    )
+    rows = _partitioned(content, buckets)
+    empty = touched.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti")
     tombstones = empty.select(
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS], COLLECTION
+        *[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS], BUCKET
     )
     (
         rows.unionByName(tombstones)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(COLLECTION)
+        .partitionBy(BUCKET)
         .parquet(path)
     )
 
 
-def applied_changes(spark: SparkSession, state_path: str) -> DataFrame:
-    """Ids of the changes already applied to the store (column ``change_id``)."""
-    progress = f"{state_path}/progress"
-    try:
-        return spark.read.schema(_PROGRESS).parquet(progress)
-    except AnalysisException:
-        return spark.createDataFrame([], _PROGRESS)
-
-
 def is_applied(spark: SparkSession, state_path: str, change_id: str) -> bool:
     """Whether change ``change_id`` is listed in the progress table."""
-    return not applied_changes(spark, state_path).where(F.col("change_id") == change_id).isEmpty()
+    progress = f"{state_path}/progress"
+    if not is_complete(spark, progress):
+        return False
+    applied = spark.read.schema(_PROGRESS).parquet(progress)
+    return not applied.where(F.col("change_id") == change_id).isEmpty()
 
 
 def apply_change(
@@ -111,31 +125,29 @@ def apply_change(
     change_id: str,
     removals: DataFrame,
     additions: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> bool:
     """Apply one change set to the store exactly once; returns whether it was applied now.
 
     ``removals`` (``key``, ``_pos``) and ``additions`` (25 columns, ``_pos``)
     follow ``quire.operators.store.command_changes``.  The new content of the
-    touched collections is computed from the current store, staged, and then
-    written over those partitions.
+    touched buckets is computed from their current rows (the bucket filter
+    prunes every other partition), staged, and then written over them.  The
+    touched-bucket list has at most ``buckets`` rows, so it is broadcast.
     """
     if is_applied(spark, state_path, change_id):
         return False
     stage = f"{state_path}/stage-{change_id}"
-    if not (is_complete(spark, f"{stage}/rows") and is_complete(spark, f"{stage}/keys")):
-        touched = (
-            removals.select("key")
-            .unionByName(additions.select(collection_key().alias("key")))
-            .distinct()
-        )
-        current = read_store(spark, store_path)
-        current = current.join(touched, collection_key(current["search_key"]) == touched["key"], "left_semi")
-        apply_changes(current, removals, additions).write.mode("overwrite").parquet(f"{stage}/rows")
-        touched.write.mode("overwrite").parquet(f"{stage}/keys")
+    if not (is_complete(spark, f"{stage}/rows") and is_complete(spark, f"{stage}/buckets")):
+        keys = removals.select("key").unionByName(additions.select(collection_key().alias("key")))
+        touched = keys.select(bucket_of(F.col("key"), buckets).alias(BUCKET)).distinct()
+        current = _stored_rows(spark, store_path).join(F.broadcast(touched), BUCKET, "left_semi")
+        content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
+        content.write.mode("overwrite").parquet(f"{stage}/rows")
+        touched.write.mode("overwrite").parquet(f"{stage}/buckets")
     content = spark.read.schema(BOOKS_SCHEMA).parquet(f"{stage}/rows")
-    keys = spark.read.schema(_KEYS).parquet(f"{stage}/keys")
-    overwrite_collections(content, keys, store_path)
-    spark.createDataFrame([(change_id,)], _PROGRESS).write.mode("append").parquet(
-        f"{state_path}/progress"
-    )
+    touched = spark.read.schema(_BUCKETS).parquet(f"{stage}/buckets")
+    overwrite_buckets(content, touched, store_path, buckets)
+    marker = spark.range(1).select(F.lit(change_id).cast("string").alias("change_id"))
+    marker.write.mode("append").parquet(f"{state_path}/progress")
     return True
