@@ -35,7 +35,7 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
     numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + local + 1).cast("int")
     )
-    return numbered.orderBy(name).drop("_mid", "_part", "_offset")
+    return numbered.drop("_mid", "_part", "_offset")
 
 
 def ordered_series(df: DataFrame, label: str, value: str) -> DataFrame:

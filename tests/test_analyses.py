@@ -213,7 +213,7 @@ def test_shapers(raw):
     assert [r["amount_retailPrice"] for r in series] == sorted(r["amount_retailPrice"] for r in top)
 
     prolific = analyses.prolific_publishers(books).collect()
-    ordered = shapers.sorted_prolific_publishers(books).collect()
+    ordered = sorted(shapers.sorted_prolific_publishers(books).collect(), key=lambda r: r["position"])
     assert [r["position"] for r in ordered] == list(range(1, len(prolific) + 1))
     assert [(r["book_count"], r["publisher"] or "") for r in ordered] == sorted(
         (r["book_count"], r["publisher"] or "") for r in prolific
