@@ -140,3 +140,30 @@ def batches(volumes):
         if k not in first or first[k][1] > seq:
             first[k] = row
     return flat, rejects, list(first.values())
+
+
+def replay_all_items(requests: list[dict], pages: list[dict]):
+    """Every volume of every page the loop takes, before the item limit."""
+    distinct = {(p["request_id"], p["start_index"], p["fetched_at"]): p for p in pages}
+    _, cut_rows, _ = replay(requests, pages)
+    clean = clean_requests(requests)
+    out = []
+    for rid, offset, fetched_at, _ in cut_rows:
+        body = decode(distinct[(rid, offset, fetched_at)])
+        for i, item in enumerate(body.get("items") or []):
+            out.append((rid, clean[rid]["search_key"], offset + i, item))
+    return out
+
+
+def decoded_route(requests: list[dict], records: list[dict]):
+    """Volumes landed already decoded: kept rows (copies once, within the whole limit)."""
+    clean = clean_requests(requests)
+    distinct = {(r["request_id"], r["seq"]): r for r in records}
+    kept = []
+    for (rid, seq), r in distinct.items():
+        req = clean.get(rid)
+        if req is None or seq >= req["item_limit"]:
+            continue
+        volume = {"id": r["id"], "volumeInfo": r["volumeInfo"], "saleInfo": r["saleInfo"]}
+        kept.append((rid, req["search_key"], seq, volume))
+    return kept

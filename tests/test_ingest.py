@@ -180,3 +180,55 @@ def test_paging_stops(spark, sizes, requested, kept):
         [(1, "k", float(requested))], "request_id bigint, search_key string, requested double"
     ).withColumn("requested_at", F.current_timestamp())
     assert ingest.limit_per_request(pages, requests).count() == kept
+
+
+def test_explode_volumes(landed):
+    items = model.replay_all_items(landed["raw_requests"], landed["raw_pages"])
+    want = [(rid, key, seq, it.get("id"), (it.get("volumeInfo") or {}).get("title"))
+            for rid, key, seq, it in items]
+    got = ingest.explode_volumes(landed["pages"], landed["requests"])
+    assert bag(got.collect()) == bag(want)
+
+
+def test_harvest_report(landed):
+    flat, rejects, first = model.batches(landed["volumes"])
+    distinct = {(p["request_id"], p["start_index"], p["fetched_at"]) for p in landed["raw_pages"]}
+    keys = {r["request_id"]: r["search_key"].strip(model.WS) for r in landed["raw_requests"]}
+    want = []
+    for rid in {k[0] for k in distinct}:
+        cut = [c for c in landed["cut_rows"] if c[0] == rid]
+        kept = [v for v in landed["volumes"] if v[0] == rid]
+        rej = [r for r in rejects if r[0] == rid]
+        out = [f for f in first if f[0] == rid]
+        dropped = len(kept) - len(rej) - len(out)
+        want.append((rid, keys.get(rid), sum(1 for k in distinct if k[0] == rid), len(cut),
+                     sum(c[3] for c in cut), len(kept), len(rej), dropped, len(out)))
+    got = ingest.harvest_report(landed["pages"], landed["requests"])
+    assert bag(got.collect()) == bag(want)
+
+
+def test_decoded_route_and_reject_summary(spark, landed):
+    records = read_table(spark, landed["root"], "volume_records")
+    kept = model.decoded_route(landed["raw_requests"], model.rows_of(landed["root"], "volume_records"))
+    _, rejects, first = model.batches(kept)
+    got = ingest.flatten_volume_records(records, landed["requests"])
+    assert bag(got.collect()) == bag(first)
+    _, page_rejects, _ = model.batches(landed["volumes"])
+    counts = {}
+    for r in page_rejects + rejects:
+        counts[(r[1], r[4])] = counts.get((r[1], r[4]), 0) + 1
+    summary = ingest.reject_reason_summary(landed["pages"], landed["requests"], records)
+    assert bag(summary.collect()) == bag((k[0], k[1], n) for k, n in counts.items())
+
+
+def test_rejected_requests_have_reasons(spark):
+    # Made-up requests covering each rejection reason.
+    requests = spark.createDataFrame(
+        [(1, " \t", 5.0), (2, "art", 0.0), (3, "  ", -1.0), (4, " Art\n", 37.9), (5, "x", 0.5)],
+        "request_id bigint, search_key string, requested double",
+    ).withColumn("requested_at", F.current_timestamp())
+    clean, rejected = ingest.split_requests(requests)
+    assert {r["request_id"]: r["reason"] for r in rejected.collect()} == {
+        1: "blank_key", 2: "no_count", 3: "blank_key"}
+    assert {r["request_id"]: (r["search_key"], r["item_limit"]) for r in clean.collect()} == {
+        4: ("Art", 37), 5: ("x", 0)}
