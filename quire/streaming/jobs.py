@@ -22,11 +22,13 @@ from quire.schema import COPY_KEYS, TABLES
 from quire.sources.store import apply_change, create_store, read_store
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str,
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` as a file stream with its declared schema.
 
     A folder is watched for new files; a single ``<name>.parquet`` file is
     matched through a glob, since a file stream needs a folder or pattern.
+    ``files_per_trigger`` caps the new files one micro-batch takes.
     """
     folder = os.path.join(root, name)
     single = os.path.join(root, f"{name}.parquet")
@@ -36,7 +38,10 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         path = os.path.join(root, f"{name}.parque[t]")
     else:
         path = folder
-    return spark.readStream.schema(TABLES[name]).parquet(path)
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def _run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -59,7 +64,8 @@ def _epoch_writer(path: str):
     return write
 
 
-def page_status_hourly(spark: SparkSession, root: str, out: str) -> DataFrame:
+def page_status_hourly(spark: SparkSession, root: str, out: str,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Landed pages per UTC hour and status class, counting each distinct landed row once.
 
     The stream de-duplicates rows on their copy key and keeps a running count
@@ -67,7 +73,7 @@ def page_status_hourly(spark: SparkSession, root: str, out: str) -> DataFrame:
     changed.  The hourly view sums the latest count of every request and
     counts the requests.
     """
-    pages = stream_table(spark, root, "result_pages")
+    pages = stream_table(spark, root, "result_pages", files_per_trigger)
     status = F.col("status")
     status_class = (
         F.when((status >= 200) & (status <= 299), "2xx")
@@ -97,9 +103,10 @@ def page_status_hourly(spark: SparkSession, root: str, out: str) -> DataFrame:
     )
 
 
-def volume_dedupe(spark: SparkSession, root: str, out: str) -> DataFrame:
+def volume_dedupe(spark: SparkSession, root: str, out: str,
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Decoded volume records landed once each, however often they are re-delivered."""
-    records = stream_table(spark, root, "volume_records")
+    records = stream_table(spark, root, "volume_records", files_per_trigger)
     landed = records.dropDuplicates(COPY_KEYS["volume_records"]).select(
         "request_id", "seq", "search_key", "id", "landed_at"
     )
@@ -107,9 +114,11 @@ def volume_dedupe(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.schema(landed.schema).parquet(f"{out}/volumes")
 
 
-def reject_counts(spark: SparkSession, root: str, requests: DataFrame, out: str) -> DataFrame:
+def reject_counts(spark: SparkSession, root: str, requests: DataFrame, out: str,
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Rejected decoded volumes per trimmed term and reason, kept as running counts."""
-    records = stream_table(spark, root, "volume_records").dropDuplicates(COPY_KEYS["volume_records"])
+    records = stream_table(spark, root, "volume_records", files_per_trigger)
+    records = records.dropDuplicates(COPY_KEYS["volume_records"])
     _, rejects = ingest.split_volumes(ingest.decoded_volumes(records, requests))
     counts = rejects.groupBy("search_key", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     updates = f"{out}/updates"
@@ -122,7 +131,8 @@ def reject_counts(spark: SparkSession, root: str, requests: DataFrame, out: str)
 
 
 def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batches: DataFrame,
-                   out: str) -> DataFrame:
+                   out: str,
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Apply store commands to the store as they arrive.
 
     Each micro-batch of new commands (re-issued ids dropped by streaming
@@ -132,7 +142,8 @@ def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batche
     """
     store_path, state_path = f"{out}/store", f"{out}/state"
     create_store(spark, books, store_path)
-    commands = stream_table(spark, root, "store_commands").dropDuplicates(COPY_KEYS["store_commands"])
+    commands = stream_table(spark, root, "store_commands", files_per_trigger)
+    commands = commands.dropDuplicates(COPY_KEYS["store_commands"])
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         removals, additions = store_ops.command_changes(batch, book_batches)
@@ -143,7 +154,8 @@ def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batche
 
 
 def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: DataFrame,
-                   out: str) -> DataFrame:
+                   out: str,
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Keep the store refreshed from result pages as they land.
 
     Each micro-batch first lands its pages (``out/pages/epoch=<id>``).  The
@@ -155,7 +167,7 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
     store_path, state_path, landed_path = f"{out}/store", f"{out}/state", f"{out}/pages"
     create_store(spark, books, store_path)
     terms = ingest.clean_requests(requests).select("request_id", "search_key", "requested_at")
-    pages = stream_table(spark, root, "result_pages")
+    pages = stream_table(spark, root, "result_pages", files_per_trigger)
     land = _epoch_writer(landed_path)
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:

@@ -96,3 +96,26 @@ def test_pages_to_store_matches_batch_refresh(spark, landed):
     got = streaming.pages_to_store(spark, landed["root"], books, requests, out)
     want = ops.refresh_from_batches(books, ingest.dedupe_batch(pages, requests), requests)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_streams_over_many_micro_batches(spark, landed):
+    """One landed file per micro-batch, late and re-delivered rows included."""
+    books = read_table(spark, landed["source"], "books")
+    requests = read_table(spark, landed["source"], "harvest_requests")
+    pages = read_table(spark, landed["source"], "result_pages")
+    out = tempfile.mkdtemp(prefix="quire-stream-")
+    got = streaming.pages_to_store(spark, landed["root"], books, requests, out, files_per_trigger=1)
+    want = ops.refresh_from_batches(books, ingest.dedupe_batch(pages, requests), requests)
+    assert bag(got.collect()) == bag(want.collect())
+    assert spark.read.parquet(f"{out}/state/progress").count() >= 3
+
+    out = tempfile.mkdtemp(prefix="quire-stream-")
+    hourly = streaming.page_status_hourly(spark, landed["root"], out, files_per_trigger=1)
+    single = streaming.page_status_hourly(spark, landed["root"], tempfile.mkdtemp(prefix="quire-stream-"))
+    assert bag(hourly.collect()) == bag(single.collect())
+
+    out = tempfile.mkdtemp(prefix="quire-stream-")
+    counts = streaming.reject_counts(spark, landed["root"], requests, out, files_per_trigger=1)
+    records = read_table(spark, landed["source"], "volume_records")
+    want = ingest.volume_record_rejects(records, requests).groupBy("search_key", "reason").count()
+    assert bag(counts.collect()) == bag(want.collect())
