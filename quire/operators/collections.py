@@ -128,3 +128,51 @@ def top_publisher_folded(books: DataFrame) -> DataFrame:
 def prolific_publishers_folded(books: DataFrame, more_than: int = 10) -> DataFrame:
     """Folded publishers with more than ``more_than`` rows; NULL publishers form one group."""
     return _folded_publisher_counts(books).where(F.col("book_count") > more_than)
+
+
+def publisher_spellings(books: DataFrame) -> DataFrame:
+    """Folded publisher names stored under more than one exact spelling, with those spellings.
+
+    An audit of the case- and accent-insensitive reports: which stored
+    spellings were counted together, and how many rows they hold in all.
+    """
+    exact = books.where(F.col("publisher").isNotNull()).groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        exact.select(fold_text("publisher").alias("publisher_key"), "publisher", "_n")
+        .groupBy("publisher_key")
+        .agg(
+            F.sort_array(F.collect_list("publisher")).alias("spellings"),
+            F.count(F.lit(1)).alias("spelling_count"),
+            F.sum("_n").cast("bigint").alias("book_count"),
+        )
+        .where(F.col("spelling_count") > 1)
+    )
+
+
+def price_by_currency(books: DataFrame) -> DataFrame:
+    """Mean list and retail price per retail currency and format.
+
+    Prices are stored in their own currency and never converted, so means are
+    only meaningful within one currency.  Unpriced rows (0) are counted in
+    ``books`` and the means, and separately excluded in ``priced_books``.
+    """
+    return books.groupBy(
+        F.col("currencyCode_retailPrice").alias("currency"),
+        book_type("ebook", "physical_book").alias("book_type"),
+    ).agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count_if(F.col("amount_retailPrice") > 0).alias("priced_books"),
+        F.avg("amount_listPrice").alias("avg_list_price"),
+        F.avg("amount_retailPrice").alias("avg_retail_price"),
+    )
+
+
+PRICE_BY_CURRENCY_SQL = """
+SELECT currencyCode_retailPrice AS currency,
+       CASE WHEN isEbook THEN 'ebook' ELSE 'physical_book' END AS book_type,
+       count(*) AS books, count(*) FILTER (WHERE amount_retailPrice > 0) AS priced_books,
+       avg(amount_listPrice) AS avg_list_price, avg(amount_retailPrice) AS avg_retail_price
+FROM books GROUP BY 1, 2
+"""

@@ -388,3 +388,13 @@ def stream_pages_to_store(spark: SparkSession, root: str) -> DataFrame:
     return streaming.pages_to_store(
         spark, root, _books(spark, root), _requests(spark, root), scratch_path(spark, "pages-to-store")
     )
+
+
+# Catalogue audits ----------------------------------------------------------------
+
+def publisher_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return collections.publisher_spellings(_books(spark, root))
+
+
+def price_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    return collections.price_by_currency(_books(spark, root))

@@ -285,3 +285,13 @@ def test_results_survive_repartitioning(raw):
                titled.three_year_run_authors, collections.store_duplicate_audit):
         assert bag(fn(spread).collect()) == bag(fn(books).collect()), fn.__name__
     assert math.isfinite(1.0)
+
+
+def test_publisher_spellings(raw):
+    books, rows = raw
+    groups = defaultdict(Counter)
+    for r in rows:
+        if r["publisher"] is not None:
+            groups[fold_one(r["publisher"])][r["publisher"]] += 1
+    want = [(k, sorted(c), len(c), sum(c.values())) for k, c in groups.items() if len(c) > 1]
+    assert bag(collections.publisher_spellings(books).collect()) == bag(want)
