@@ -192,7 +192,7 @@ def harvest_fetch_loop(result_pages: DataFrame, requests: DataFrame) -> DataFram
     Only requests with at least one landed row take part.
     """
     taken = plan_pages(result_pages, requests)
-    landed_requests = landed_pages(result_pages).select("request_id").distinct()
+    landed_requests = result_pages.select("request_id").distinct()
     valid = clean_requests(requests).join(landed_requests, "request_id", "left_semi")
     per_request = taken.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_pages"),

@@ -133,7 +133,8 @@ def apply_change(
     follow ``quire.operators.store.command_changes``.  The new content of the
     touched buckets is computed from their current rows (the bucket filter
     prunes every other partition), staged, and then written over them.  The
-    touched-bucket list has at most ``buckets`` rows, so it is broadcast.
+    touched-bucket list has at most ``buckets`` entries, so it is brought to
+    the driver as a partition filter.
     """
     if is_applied(spark, state_path, change_id):
         return False
@@ -141,7 +142,9 @@ def apply_change(
     if not (is_complete(spark, f"{stage}/rows") and is_complete(spark, f"{stage}/buckets")):
         keys = removals.select("key").unionByName(additions.select(collection_key().alias("key")))
         touched = keys.select(bucket_of(F.col("key"), buckets).alias(BUCKET)).distinct()
-        current = _stored_rows(spark, store_path).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` small integers: a bounded list that prunes partitions statically.
+        touched_ids = [row[BUCKET] for row in touched.collect()]
+        current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(touched_ids))
         content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
         content.write.mode("overwrite").parquet(f"{stage}/rows")
         touched.write.mode("overwrite").parquet(f"{stage}/buckets")
