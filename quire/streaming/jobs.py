@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +44,16 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
+# Microseconds in one hour.
+_HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour(c: str) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    micros = F.unix_micros(F.col(c))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS)))
+
+
 def _run(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -84,7 +94,7 @@ def page_status_hourly(spark: SparkSession, root: str, out: str,
     counts = (
         pages.dropDuplicates(COPY_KEYS["result_pages"])
         .groupBy(
-            F.date_trunc("hour", "fetched_at").alias("window_start"),
+            utc_hour("fetched_at").alias("window_start"),
             status_class.alias("status_class"),
             "request_id",
         )
