@@ -8,11 +8,11 @@ Here that loop is expressed over landed pages as joins, aggregations and windows
 
 1. ``parse_pages``: every landed row is decoded far enough to validate its
    JSON and count its volumes, in the map stage; only these narrow rows are
-   shuffled, once, by request.
+   shuffled, by request and offset.
 2. ``page_answers``: per (request, offset), the earliest valid answer and the
    number of attempts it took.
-3. ``plan_pages``: which offsets the loop takes, by a running count over each
-   request's narrow answers.
+3. ``plan_pages``: which offsets the loop takes, by a two-level running count
+   over each request's narrow answers (block totals, then within blocks).
 4. ``used_volumes``: status-200 bodies are joined to the taken pages on their
    copy key (the only shuffle of bodies); copies collapse on the already
    sorted join output, and the volumes are exploded in result order.
@@ -34,6 +34,8 @@ from quire.schema import BOOK_COLUMNS, COPY_KEYS, CORRUPT_BODY, PAGE_BODY
 
 # Volumes per result page; a shorter page means the results are exhausted.
 PAGE_SIZE = 40
+# Offsets per block of the two-level running count over one request's pages.
+SCAN_BLOCK_PAGES = 1024
 
 # Reasons a volume cannot be flattened, in the order they are checked.
 REJECT_REASONS = (
@@ -106,8 +108,8 @@ def parse_pages(result_pages: DataFrame) -> DataFrame:
     ``parsed`` is true for status 200 with a body that is a JSON object;
     ``n_items`` is the length of ``items`` (0 when absent) for parsed pages and
     NULL otherwise.  Bodies are decoded only far enough to count items, in the
-    map stage, so the shuffle (by request, which also serves the per-request
-    windows downstream) carries a few narrow columns per page.
+    map stage, so the shuffle (by request and offset, which also serves the
+    per-offset attempt ranking downstream) carries a few narrow columns per page.
     """
     body = F.from_json("body", _COUNT_BODY, _JSON_OPTIONS)
     parsed = _is_parsed(F.col("_b"))
@@ -121,7 +123,7 @@ def parse_pages(result_pages: DataFrame) -> DataFrame:
         parsed.alias("parsed"),
         F.when(parsed, F.coalesce(F.size("_b.items"), F.lit(0))).cast("int").alias("n_items"),
     )
-    return narrow.repartition("request_id").dropDuplicates(COPY_KEYS["result_pages"])
+    return narrow.repartition("request_id", "start_index").dropDuplicates(COPY_KEYS["result_pages"])
 
 
 def page_answers(result_pages: DataFrame) -> DataFrame:
@@ -153,6 +155,10 @@ def plan_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
     before it are ``s / 40`` full pages whose items sum to less than
     ``requested``.  Columns: request_id, start_index, fetched_at, n_items,
     attempts, search_key (trimmed), requested, item_limit.
+
+    The running counts are a two-level scan, so no task holds all pages of one
+    request: per (request, block of ``SCAN_BLOCK_PAGES`` offsets) totals, a
+    prefix over each request's few block totals, then a window inside each block.
     """
     answered = page_answers(result_pages).where(
         F.col("attempts").isNotNull()
@@ -160,19 +166,38 @@ def plan_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
         & (F.col("start_index") % PAGE_SIZE == 0)
     )
     valid = clean_requests(requests).select("request_id", "search_key", "requested", "item_limit")
-    before = (
-        Window.partitionBy("request_id")
+    full = (F.col("n_items") >= PAGE_SIZE).cast("bigint")
+    staged = answered.join(valid, "request_id").withColumns({
+        "_block": F.floor(F.col("start_index") / (PAGE_SIZE * SCAN_BLOCK_PAGES)),
+        "_full": full,
+    })
+    totals = staged.groupBy("request_id", "_block").agg(
+        F.sum("_full").alias("_block_full"), F.sum("n_items").alias("_block_items")
+    )
+    earlier_blocks = (
+        Window.partitionBy("request_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = totals.select(
+        "request_id",
+        "_block",
+        F.coalesce(F.sum("_block_full").over(earlier_blocks), F.lit(0)).alias("_full_blocks"),
+        F.coalesce(F.sum("_block_items").over(earlier_blocks), F.lit(0)).alias("_items_blocks"),
+    )
+    earlier_pages = (
+        Window.partitionBy("request_id", "_block")
         .orderBy("start_index")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    staged = answered.join(valid, "request_id").withColumns({
-        "_full_before": F.count_if(F.col("n_items") >= PAGE_SIZE).over(before),
-        "_items_before": F.coalesce(F.sum("n_items").over(before), F.lit(0)),
+    scanned = staged.join(offsets, ["request_id", "_block"]).withColumns({
+        "_full_before": F.col("_full_blocks")
+        + F.coalesce(F.sum("_full").over(earlier_pages), F.lit(0)),
+        "_items_before": F.col("_items_blocks")
+        + F.coalesce(F.sum("n_items").over(earlier_pages), F.lit(0)),
     })
-    return staged.where(
+    return scanned.where(
         (F.col("_full_before") * PAGE_SIZE == F.col("start_index"))
         & (F.col("_items_before") < F.col("requested"))
-    ).drop("_full_before", "_items_before", "landed")
+    ).drop("_block", "_full", "_full_blocks", "_items_blocks", "_full_before", "_items_before", "landed")
 
 
 def cut_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:

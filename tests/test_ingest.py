@@ -232,3 +232,12 @@ def test_rejected_requests_have_reasons(spark):
         1: "blank_key", 2: "no_count", 3: "blank_key"}
     assert {r["request_id"]: (r["search_key"], r["item_limit"]) for r in clean.collect()} == {
         4: ("Art", 37), 5: ("x", 0)}
+
+
+def test_paging_scan_across_blocks(landed, monkeypatch):
+    """Tiny scan blocks, so a request's running count crosses many block boundaries."""
+    monkeypatch.setattr(ingest, "SCAN_BLOCK_PAGES", 2)
+    got = ingest.cut_pages(landed["pages"], landed["requests"])
+    assert bag(got.collect()) == bag(landed["cut_rows"])
+    loop = ingest.harvest_fetch_loop(landed["pages"], landed["requests"])
+    assert bag(loop.collect()) == bag(landed["fetch_rows"])
