@@ -393,9 +393,20 @@ def book_columns() -> list[Column]:
     return [exprs[name].alias(name) for name in BOOK_COLUMNS]
 
 
-def flatten(volumes: DataFrame) -> DataFrame:
-    """Valid decoded volumes as request_id, seq and the 25 store columns."""
-    return volumes.select("request_id", "seq", *book_columns())
+def flatten(volumes: DataFrame, keep_arrays: bool = False) -> DataFrame:
+    """Valid decoded volumes as request_id, seq and the 25 store columns.
+
+    Joining names with commas loses their boundaries (``'Gus, Jr.'``); with
+    ``keep_arrays`` the author and category lists are kept as well, as
+    ``authors_list`` and ``categories_list``.
+    """
+    columns = ["request_id", "seq", *book_columns()]
+    if keep_arrays:
+        columns += [
+            F.col("volumeInfo.authors").alias("authors_list"),
+            F.col("volumeInfo.categories").alias("categories_list"),
+        ]
+    return volumes.select(*columns)
 
 
 def flatten_volumes(result_pages: DataFrame, requests: DataFrame) -> DataFrame:

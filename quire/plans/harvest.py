@@ -73,3 +73,15 @@ def refresh_store(spark: SparkSession, books: DataFrame, requests: DataFrame, re
     removals, additions = replace_change(ordered, F.struct("requested_at", "request_id"))
     apply_change(spark, f"{out}/store", f"{out}/state", "refresh", removals, additions)
     return read_store(spark, f"{out}/store")
+
+
+def land_pages(spark: SparkSession, requests: DataFrame, fetch, out: str, **options) -> DataFrame:
+    """Fetch every valid request's pages live and land them once under ``out/pages``.
+
+    A live source is not repeatable (each evaluation asks the service again),
+    so its pages are written once and every later step reads what landed.
+    ``options`` go to ``quire.sources.harvest.fetch_pages``.
+    """
+    from quire.sources.harvest import fetch_pages
+
+    return write_once(spark, fetch_pages(requests, fetch, **options), f"{out}/pages")

@@ -241,3 +241,19 @@ def test_paging_scan_across_blocks(landed, monkeypatch):
     assert bag(got.collect()) == bag(landed["cut_rows"])
     loop = ingest.harvest_fetch_loop(landed["pages"], landed["requests"])
     assert bag(loop.collect()) == bag(landed["fetch_rows"])
+
+
+def test_flatten_can_keep_lists(spark):
+    body = json.dumps({"items": [_volume_json(volumeInfo__authors=["Gus, Jr.", "Hal"],
+                                              volumeInfo__categories=["Art"])]})
+    pages = spark.createDataFrame(
+        [(1, "k", 0, 200, body)],
+        "request_id bigint, search_key string, start_index int, status int, body string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    requests = spark.createDataFrame(
+        [(1, "k", 5.0)], "request_id bigint, search_key string, requested double"
+    ).withColumn("requested_at", F.current_timestamp())
+    volumes = ingest.within_limit(ingest.used_volumes(pages, requests))
+    row = ingest.flatten(volumes, keep_arrays=True).collect()[0]
+    assert row["authors_list"] == ["Gus, Jr.", "Hal"] and row["book_authors"] == "Gus, Jr.,Hal"
+    assert row["categories_list"] == ["Art"]
