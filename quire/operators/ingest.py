@@ -145,7 +145,8 @@ def page_answers(result_pages: DataFrame) -> DataFrame:
     )
 
 
-def plan_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
+def plan_pages(result_pages: DataFrame, requests: DataFrame,
+               answers: DataFrame | None = None) -> DataFrame:
     """The pages the harvest loop takes, one row per (request, offset) taken.
 
     For a valid request the loop asks offsets 0, 40, 80, ...; it takes an
@@ -159,8 +160,10 @@ def plan_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
     The running counts are a two-level scan, so no task holds all pages of one
     request: per (request, block of ``SCAN_BLOCK_PAGES`` offsets) totals, a
     prefix over each request's few block totals, then a window inside each block.
+    ``answers`` may pass in ``page_answers(result_pages)`` computed already.
     """
-    answered = page_answers(result_pages).where(
+    answers = page_answers(result_pages) if answers is None else answers
+    answered = answers.where(
         F.col("attempts").isNotNull()
         & (F.col("start_index") >= 0)
         & (F.col("start_index") % PAGE_SIZE == 0)
@@ -254,17 +257,20 @@ def harvest_fetch_loop(result_pages: DataFrame, requests: DataFrame) -> DataFram
 # Volumes
 
 
-def used_volumes(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
+def used_volumes(result_pages: DataFrame, requests: DataFrame,
+                 plan: DataFrame | None = None) -> DataFrame:
     """One row per volume of every taken page, in result order.
 
     Columns: request_id, search_key (trimmed request term), seq (page offset
     plus position), item_limit, and the decoded volume's ``id``, ``volumeInfo``
     and ``saleInfo``.  The taken pages are joined back to the landed rows on
     their copy key; copies collapse on the join output, which is already
-    clustered and sorted by that key.
+    clustered and sorted by that key.  ``plan`` may pass in
+    ``plan_pages(result_pages, requests)`` computed already.
     """
     keys = COPY_KEYS["result_pages"]
-    plan = plan_pages(result_pages, requests).select(*keys, "search_key", "item_limit")
+    plan = plan_pages(result_pages, requests) if plan is None else plan
+    plan = plan.select(*keys, "search_key", "item_limit")
     bodies = result_pages.where(F.col("status") == 200).select(*keys, "body")
     pages = (
         bodies.join(plan, keys)
@@ -465,22 +471,23 @@ def harvest_report(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
     construction: kept volumes are either rejected, or flattened and then
     either the first copy of their id (``books_out``) or a later copy.
     """
-    landed = parse_pages(result_pages).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("pages_landed")
-    )
+    answers = page_answers(result_pages)
+    plan = plan_pages(result_pages, requests, answers)
+    landed = answers.groupBy("request_id").agg(F.sum("landed").cast("bigint").alias("pages_landed"))
     terms = requests.select("request_id", trim_outer("search_key").alias("search_key"))
-    used = cut_pages(result_pages, requests).groupBy("request_id").agg(
+    used = plan.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("pages_used"), F.sum("n_items").cast("bigint").alias("items_seen")
     )
     reason = reject_reason()
-    kept = (
-        within_limit(used_volumes(result_pages, requests))
-        .groupBy("request_id")
-        .agg(
-            F.count(F.lit(1)).alias("items_kept"),
-            F.count_if(reason.isNotNull()).alias("rejected"),
-            F.count_distinct(F.when(reason.isNull(), F.col("id"))).alias("books_out"),
-        )
+    per_volume = (
+        within_limit(used_volumes(result_pages, requests, plan))
+        .groupBy("request_id", F.when(reason.isNull(), F.col("id")).alias("_valid_id"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(reason.isNotNull()).alias("_rejected"))
+    )
+    kept = per_volume.groupBy("request_id").agg(
+        F.sum("_n").alias("items_kept"),
+        F.sum("_rejected").alias("rejected"),
+        F.count("_valid_id").alias("books_out"),
     )
 
     def zero(name: str) -> Column:
