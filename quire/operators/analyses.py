@@ -49,14 +49,32 @@ FROM books GROUP BY 1
 """
 
 
-def top_publisher(books: DataFrame, k: int = 1) -> DataFrame:
+def _publisher(collation: str | None):
+    """The publisher column, compared under ``collation`` when one is given.
+
+    With a collation such as ``'UNICODE_CI_AI'`` (case- and accent-insensitive)
+    spellings that compare equal form one group, shown by one of its spellings.
+    """
+    if collation is None:
+        return F.col("publisher")
+    return F.collate("publisher", collation).alias("publisher")
+
+
+def _plain(df: DataFrame, collation: str | None) -> DataFrame:
+    if collation is None:
+        return df
+    return df.withColumn("publisher", F.col("publisher").cast("string"))
+
+
+def top_publisher(books: DataFrame, k: int = 1, collation: str | None = None) -> DataFrame:
     """The publisher with the most stored rows, ``'NA'`` and NULL left out; ties to the smaller name."""
-    return (
+    return _plain(
         books.where(F.col("publisher") != "NA")
-        .groupBy("publisher")
+        .groupBy(_publisher(collation))
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.desc("count"), F.asc("publisher"))
-        .limit(k)
+        .limit(k),
+        collation,
     )
 
 
@@ -155,12 +173,14 @@ ORDER BY book_count DESC, book_authors ASC NULLS FIRST LIMIT 3
 """
 
 
-def prolific_publishers(books: DataFrame, more_than: int = 10) -> DataFrame:
+def prolific_publishers(books: DataFrame, more_than: int = 10,
+                        collation: str | None = None) -> DataFrame:
     """Publishers (exact strings, ``'NA'`` and NULL included) with more than ``more_than`` rows."""
-    return (
-        books.groupBy("publisher")
+    return _plain(
+        books.groupBy(_publisher(collation))
         .agg(F.count(F.lit(1)).alias("book_count"))
-        .where(F.col("book_count") > more_than)
+        .where(F.col("book_count") > more_than),
+        collation,
     )
 
 

@@ -295,3 +295,15 @@ def test_publisher_spellings(raw):
             groups[fold_one(r["publisher"])][r["publisher"]] += 1
     want = [(k, sorted(c), len(c), sum(c.values())) for k, c in groups.items() if len(c) > 1]
     assert bag(collections.publisher_spellings(books).collect()) == bag(want)
+
+
+def test_collated_publishers(spark):
+    # Made-up spellings of one house.
+    books = spark.createDataFrame(
+        [tuple([f"b{i}", "k"] + [None] * 22 + [p]) for i, p in enumerate(["Acme", "ACME", "Ácme", "Bell", "NA"])],
+        TABLES["books"],
+    )
+    top = analyses.top_publisher(books, collation="UNICODE_CI_AI").collect()
+    assert len(top) == 1 and top[0]["count"] == 3 and fold_one(top[0]["publisher"]) == "acme"
+    assert analyses.top_publisher(books).collect()[0]["count"] == 1
+    assert analyses.prolific_publishers(books, more_than=2, collation="UNICODE_CI_AI").count() == 1
