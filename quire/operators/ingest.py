@@ -93,11 +93,6 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 # Pages
 
 
-def landed_pages(result_pages: DataFrame) -> DataFrame:
-    """Landed page rows with exact copies collapsed (equal copy keys mean equal rows)."""
-    return result_pages.dropDuplicates(COPY_KEYS["result_pages"])
-
-
 def _is_parsed(body: Column) -> Column:
     return (F.col("status") == 200) & body.isNotNull() & body[CORRUPT_BODY].isNull()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-import math
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -83,7 +82,6 @@ GOLDEN = {
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    types = dict((f.name, f.dataType) for f in TABLES["books"].fields)
     rows = []
     for rec in csv.DictReader(io.StringIO(GOLDEN_CSV)):
         row = {c: None for c in BOOK_COLUMNS}
@@ -96,7 +94,6 @@ def golden(spark):
         for c in ("amount_listPrice", "amount_retailPrice", "averageRating"):
             row[c] = float(rec[c])
         rows.append(tuple(row[c] for c in BOOK_COLUMNS))
-    assert types
     return spark.createDataFrame(rows, TABLES["books"])
 
 
@@ -284,7 +281,6 @@ def test_results_survive_repartitioning(raw):
     for fn in (analyses.multi_publisher_author_years, analyses.consecutive_year_authors,
                titled.three_year_run_authors, collections.store_duplicate_audit):
         assert bag(fn(spread).collect()) == bag(fn(books).collect()), fn.__name__
-    assert math.isfinite(1.0)
 
 
 def test_publisher_spellings(raw):
