@@ -8,13 +8,19 @@ values only.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters removed by "trim outer white space": space, tab, newline, carriage
 # return, vertical tab and form feed.
 WHITESPACE = " \t\n\r\x0b\x0c"

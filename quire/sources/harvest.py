@@ -13,15 +13,21 @@ from __future__ import annotations
 
 import datetime
 import json
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from quire.operators.ingest import PAGE_SIZE, clean_requests
 from quire.schema import RESULT_PAGES
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Fetch = Callable[[str, int, int], tuple[int, "str | None"]]
 
 
