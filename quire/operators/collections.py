@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import book_type, fold_text, trim_outer
+from quire.operators.analyses import SQL_WHITESPACE
 from quire.schema import BOOK_COLUMNS
 
 
@@ -36,6 +37,14 @@ def format_availability_by_collection(books: DataFrame) -> DataFrame:
     )
 
 
+FORMAT_AVAILABILITY_BY_COLLECTION_SQL = f"""
+SELECT trim(search_key, {SQL_WHITESPACE}) AS search_key,
+       CASE WHEN isEbook THEN 'ebook' ELSE 'physical book' END AS book_type,
+       count(*) AS total_books, count(*) FILTER (WHERE saleability = 'FOR_SALE') AS availability
+FROM books GROUP BY 1, 2
+"""
+
+
 def most_expensive_by_collection(books: DataFrame, k: int = 5) -> DataFrame:
     """Per trimmed search key, the ``k`` rows with the highest retail price.
 
@@ -61,6 +70,16 @@ def most_expensive_by_collection(books: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+MOST_EXPENSIVE_BY_COLLECTION_SQL = f"""
+SELECT * FROM (
+  SELECT trim(search_key, {SQL_WHITESPACE}) AS search_key,
+         CAST(row_number() OVER (PARTITION BY trim(search_key, {SQL_WHITESPACE})
+              ORDER BY amount_retailPrice DESC NULLS LAST, book_title ASC NULLS FIRST, book_id ASC) AS INTEGER) AS rank,
+         book_id, book_title, amount_retailPrice
+  FROM books) WHERE rank <= 5
+"""
+
+
 def top_publisher_by_collection(books: DataFrame) -> DataFrame:
     """Per trimmed search key, the publisher with the most rows (``'NA'`` and NULL left out)."""
     counts = (
@@ -76,6 +95,14 @@ def top_publisher_by_collection(books: DataFrame) -> DataFrame:
     )
 
 
+TOP_PUBLISHER_BY_COLLECTION_SQL = f"""
+SELECT search_key, publisher, count FROM (
+  SELECT trim(search_key, {SQL_WHITESPACE}) AS search_key, publisher, count(*) AS count,
+         row_number() OVER (PARTITION BY trim(search_key, {SQL_WHITESPACE}) ORDER BY count(*) DESC, publisher ASC) AS r
+  FROM books WHERE publisher <> 'NA' GROUP BY 1, 2) WHERE r = 1
+"""
+
+
 def books_in_several_collections(books: DataFrame) -> DataFrame:
     """Volumes stored under at least two distinct trimmed search keys, with those keys sorted."""
     pairs = books.select("book_id", trim_outer("search_key").alias("key")).distinct()
@@ -86,6 +113,13 @@ def books_in_several_collections(books: DataFrame) -> DataFrame:
     )
 
 
+BOOKS_IN_SEVERAL_COLLECTIONS_SQL = f"""
+SELECT book_id, count(*) AS collection_count, list_sort(list(k)) AS search_keys FROM (
+  SELECT DISTINCT book_id, trim(search_key, {SQL_WHITESPACE}) AS k FROM books)
+GROUP BY book_id HAVING count(*) >= 2
+"""
+
+
 def store_duplicate_audit(books: DataFrame) -> DataFrame:
     """Volumes stored more than once under the same exact key, with the number of distinct versions.
 
@@ -100,6 +134,13 @@ def store_duplicate_audit(books: DataFrame) -> DataFrame:
     )
 
 
+STORE_DUPLICATE_AUDIT_SQL = """
+SELECT search_key, book_id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS version_count FROM (
+  SELECT *, count(*) AS n FROM books GROUP BY ALL)
+GROUP BY search_key, book_id HAVING sum(n) > 1
+"""
+
+
 def _folded_publisher_counts(books: DataFrame) -> DataFrame:
     """Row counts per folded publisher.
 

@@ -52,11 +52,25 @@ def sorted_expensive_books(books: DataFrame) -> DataFrame:
     return top.select(F.row_number().over(w).alias("position"), "books", "amount_retailPrice")
 
 
+SORTED_EXPENSIVE_BOOKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY amount_retailPrice ASC, books ASC NULLS FIRST) AS INTEGER) AS position,
+       books, amount_retailPrice
+FROM ({analyses.MOST_EXPENSIVE_BOOKS_SQL})
+"""
+
+
 def sorted_prolific_publishers(books: DataFrame) -> DataFrame:
     """Publishers with more than ten rows, numbered by row count ascending."""
     return ordered_series(analyses.prolific_publishers(books), "publisher", "book_count")
 
 
+SORTED_PROLIFIC_PUBLISHERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY book_count ASC, publisher ASC NULLS FIRST) AS INTEGER) AS position,
+       publisher, book_count
+FROM ({analyses.PROLIFIC_PUBLISHERS_SQL})
+"""
+
+
 def label_totals(df: DataFrame, label: str, value: str) -> DataFrame:
     """One bar per label; repeated labels stack their values."""
     return df.groupBy(label).agg(F.sum(value).cast("bigint").alias(value))
@@ -67,6 +81,12 @@ def author_count_totals(books: DataFrame) -> DataFrame:
     return label_totals(analyses.many_author_books(books), "book_title", "author_count")
 
 
+AUTHOR_COUNT_TOTALS_SQL = f"""
+SELECT book_title, CAST(sum(author_count) AS BIGINT) AS author_count
+FROM ({analyses.MANY_AUTHOR_BOOKS_SQL}) GROUP BY book_title
+"""
+
+
 def comparison_rows(one_row: DataFrame) -> DataFrame:
     """The one-row price comparison as one row per format."""
     return one_row.select(
@@ -86,6 +106,14 @@ def list_price_by_format_rows(books: DataFrame) -> DataFrame:
     return comparison_rows(analyses.list_price_by_format(books))
 
 
+LIST_PRICE_BY_FORMAT_ROWS_SQL = """
+SELECT 'physical_book' AS book_type,
+       coalesce(avg(CASE WHEN isEbook THEN NULL ELSE amount_listPrice END), 0.0) AS avg_price FROM books
+UNION ALL
+SELECT 'ebook', coalesce(avg(CASE WHEN isEbook THEN amount_listPrice END), 0.0) FROM books
+"""
+
+
 def share_of_total(df: DataFrame, value: str) -> DataFrame:
     """Keep rows with a positive ``value`` and add each one's percentage of their sum.
 

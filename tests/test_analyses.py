@@ -22,7 +22,7 @@ SETS = ["odd", "sf0.01"]
 
 def _sql_pairs():
     pairs = []
-    for module in (analyses, titled, collections):
+    for module in (analyses, titled, collections, shapers):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("SQL_"):
                 pairs.append((module, name[: -len("_SQL")].lower(), getattr(module, name)))
