@@ -147,7 +147,10 @@ def apply_change(
         current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(touched_ids))
         content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
         content.write.mode("overwrite").parquet(f"{stage}/rows")
-        touched.write.mode("overwrite").parquet(f"{stage}/buckets")
+        listed = spark.range(buckets).where(F.col("id").isin(touched_ids))
+        listed.select(F.col("id").cast("int").alias(BUCKET)).write.mode("overwrite").parquet(
+            f"{stage}/buckets"
+        )
     content = spark.read.schema(BOOKS_SCHEMA).parquet(f"{stage}/rows")
     touched = spark.read.schema(_BUCKETS).parquet(f"{stage}/buckets")
     overwrite_buckets(content, touched, store_path, buckets)
