@@ -141,22 +141,40 @@ def reject_counts(spark: SparkSession, root: str, requests: DataFrame, out: str,
 
 
 def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batches: DataFrame,
-                   out: str,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """Apply store commands to the store as they arrive.
-
-    Each micro-batch of new commands (re-issued ids dropped by streaming
-    de-duplication) is one store change named by its epoch, applied in
-    ``(issued_at, command_id)`` order within the micro-batch; commands
-    arriving later apply after those already applied.
+                   out: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Apply store commands to the store as they arrive, in issue order whatever the arrival order.
+
+    Each micro-batch lands its commands (``out/commands/epoch=<id>``).  The
+    collections its commands touch (their keys and the keys of their batches'
+    rows) are then recomputed from the starting rows of those collections and
+    every command landed so far, replayed in ``(issued_at, command_id)``
+    order, and written as one store change named by the epoch.  A command that
+    arrives late therefore lands in its place in the order, and re-issued
+    commands (same id) apply once.  After the whole log has landed the store
+    equals a batch replay of it.
     """
-    store_path, state_path = f"{out}/store", f"{out}/state"
+    store_path, state_path, landed_path = f"{out}/store", f"{out}/state", f"{out}/commands"
     create_store(spark, books, store_path)
     commands = stream_table(spark, root, "store_commands", files_per_trigger)
-    commands = commands.dropDuplicates(COPY_KEYS["store_commands"])
+    land = _epoch_writer(landed_path)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        removals, additions = store_ops.command_changes(batch, book_batches)
+        land(batch, epoch_id)
+        new_removals, new_additions = store_ops.command_changes(batch, book_batches)
+        touched = (
+            new_removals.select("key")
+            .unionByName(new_additions.select(store_ops.collection_key().alias("key")))
+            .distinct()
+        )
+        landed = spark.read.parquet(landed_path).select(*TABLES["store_commands"].fieldNames())
+        start = books.join(touched, store_ops.collection_key(books["search_key"]) == touched["key"], "left_semi")
+        replayed = store_ops.apply_store_commands(start, landed, book_batches)
+        replayed = replayed.join(
+            touched, store_ops.collection_key(replayed["search_key"]) == touched["key"], "left_semi"
+        )
+        step = F.struct(F.lit(0).alias("step"))
+        removals = touched.withColumn("_pos", step)
+        additions = replayed.withColumn("_pos", step)
         apply_change(spark, store_path, state_path, f"epoch-{epoch_id}", removals, additions)
 
     _run(commands.writeStream.foreachBatch(apply), f"{out}/checkpoint")

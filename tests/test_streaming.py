@@ -119,3 +119,15 @@ def test_streams_over_many_micro_batches(spark, landed):
     records = read_table(spark, landed["source"], "volume_records")
     want = ingest.volume_record_rejects(records, requests).groupBy("search_key", "reason").count()
     assert bag(counts.collect()) == bag(want.collect())
+
+
+def test_store_commands_in_issue_order_whatever_the_arrival(spark, landed):
+    """Commands land one file per micro-batch, in an order unrelated to their issue times."""
+    out = tempfile.mkdtemp(prefix="quire-stream-")
+    books = read_table(spark, landed["source"], "books")
+    batches = read_table(spark, landed["source"], "book_batches")
+    commands = read_table(spark, landed["source"], "store_commands")
+    got = streaming.store_commands(spark, landed["root"], books, batches, out, files_per_trigger=1)
+    want = ops.apply_store_commands(books, commands, batches)
+    assert bag(got.collect()) == bag(want.collect())
+    assert spark.read.parquet(f"{out}/state/progress").count() >= 2
