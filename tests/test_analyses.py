@@ -303,3 +303,19 @@ def test_collated_publishers(spark):
     assert len(top) == 1 and top[0]["count"] == 3 and fold_one(top[0]["publisher"]) == "acme"
     assert analyses.top_publisher(books).collect()[0]["count"] == 1
     assert analyses.prolific_publishers(books, more_than=2, collation="UNICODE_CI_AI").count() == 1
+
+
+def test_number_rows_across_partitions(spark):
+    # Made-up values with ties and NULL labels, spread over many partitions.
+    df = spark.range(10_000).select(
+        (F.col("id") % 97).alias("value"),
+        F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("label"),
+    ).repartition(9)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = sorted(shapers.ordered_series(df, "label", "value").collect(), key=lambda r: r["position"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert [r["position"] for r in got] == list(range(1, 10_001))
+    keys = [(r["value"], r["label"] is not None, r["label"] or "") for r in got]
+    assert keys == sorted(keys)
