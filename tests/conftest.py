@@ -26,3 +26,14 @@ def data_dir() -> str:
     if not folder:
         pytest.skip("TEST_DATA_DIR is not set")
     return folder
+
+
+@pytest.fixture(scope="module")
+def monkeypatch_blocks():
+    """Tiny scan blocks for generated landings, so block boundaries are crossed."""
+    from quire.operators import ingest
+
+    saved = ingest.SCAN_BLOCK_PAGES
+    ingest.SCAN_BLOCK_PAGES = 2
+    yield
+    ingest.SCAN_BLOCK_PAGES = saved
