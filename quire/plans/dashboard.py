@@ -8,6 +8,7 @@ written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,22 @@ from quire.operators.analyses import ALL_ANALYSES
 from quire.plans.harvest import write_once
 
 
+# Analyses written at the same time; each is its own Spark job.
+CONCURRENT_WRITES = 4
+
+
 def write_dashboard(spark: SparkSession, books: DataFrame, out: str) -> DataFrame:
-    """Write every analysis of ``books`` under ``out``; return (analysis, rows) per answer."""
-    summaries = []
-    for analysis in ALL_ANALYSES:
+    """Write every analysis of ``books`` under ``out``; return (analysis, rows) per answer.
+
+    The answers are independent jobs, submitted from a few threads so that
+    small ones share the cluster instead of queueing behind each other.
+    """
+
+    def write(analysis) -> DataFrame:
         name = analysis.__name__
         written = write_once(spark, analysis(books), f"{out}/{name}")
-        summaries.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("analysis"), "rows"
-        ))
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        summaries = list(pool.map(write, ALL_ANALYSES))
     return reduce(DataFrame.unionByName, summaries)

@@ -59,15 +59,32 @@ def _run(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _epoch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>`` idempotently."""
+# Hash buckets of the request id under which landed pages are kept.
+LANDING_BUCKETS = 64
+
+
+def request_bucket(c: str = "request_id") -> Column:
+    """The landing bucket of a request."""
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(LANDING_BUCKETS)).cast("int")
+
+
+def _epoch_writer(path: str, bucket: Column | None = None):
+    """A ``foreachBatch`` function writing each micro-batch to ``path/[bucket=<b>/]epoch=<id>``.
+
+    The epoch partitions are overwritten dynamically, so a retried micro-batch
+    replaces its own output instead of adding to it.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        columns = ["epoch"]
+        if bucket is not None:
+            rows = rows.withColumn("bucket", bucket)
+            columns = ["bucket", "epoch"]
         (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy(*columns)
             .parquet(path)
         )
 
@@ -186,9 +203,10 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
                    files_per_trigger: int | None = None) -> DataFrame:
     """Keep the store refreshed from result pages as they land.
 
-    Each micro-batch first lands its pages (``out/pages/epoch=<id>``).  The
-    requests of every term it touched are then re-harvested from all pages
-    landed so far, and each touched term's collection is replaced by its latest
+    Each micro-batch first lands its pages (``out/pages/bucket=<b>/epoch=<id>``,
+    bucketed by request).  The requests of every term it touched are then
+    re-harvested from all pages landed for them so far (the bucket filter reads
+    only their buckets), and each touched term's collection is replaced by its latest
     non-empty batch (by ``requested_at``, then id).  After the last page has
     landed, in any order, the store equals a batch refresh over all pages.
     """
@@ -196,14 +214,17 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
     create_store(spark, books, store_path)
     terms = ingest.clean_requests(requests).select("request_id", "search_key", "requested_at")
     pages = stream_table(spark, root, "result_pages", files_per_trigger)
-    land = _epoch_writer(landed_path)
+    land = _epoch_writer(landed_path, request_bucket())
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         land(batch, epoch_id)
         touched = batch.select("request_id").distinct().join(terms, "request_id").select("search_key")
         related = terms.join(touched.distinct(), "search_key", "left_semi")
+        # At most LANDING_BUCKETS small integers: prunes the landed pages to the related requests.
+        buckets = [r[0] for r in related.select(request_bucket()).distinct().collect()]
         landed = (
             spark.read.parquet(landed_path)
+            .where(F.col("bucket").isin(buckets))
             .select(*TABLES["result_pages"].fieldNames())
             .join(related.select("request_id"), "request_id", "left_semi")
         )

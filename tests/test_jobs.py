@@ -96,3 +96,15 @@ def test_emptied_bucket_reads_empty(spark, out):
         [(1, "delete", " solo", None)], "command_id bigint, action string, search_key string, batch_id bigint"
     ).withColumn("issued_at", F.current_timestamp())
     assert store_jobs.delete_job(spark, books, commands, out).count() == 0
+
+
+def test_dashboard_writes_every_answer(spark, odd, out):
+    from quire.operators import analyses
+    from quire.plans import dashboard
+
+    summary = {r["analysis"]: r["rows"] for r in dashboard.write_dashboard(spark, odd["books"], out).collect()}
+    assert set(summary) == {fn.__name__ for fn in analyses.ALL_ANALYSES}
+    for fn in analyses.ALL_ANALYSES:
+        written = spark.read.parquet(f"{out}/{fn.__name__}")
+        assert bag(written.collect()) == bag(fn(odd["books"]).collect())
+        assert summary[fn.__name__] == written.count()
