@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from quire.operators.store import apply_changes, collection_key
 from quire.schema import BOOK_COLUMNS, BOOK_FIELDS, BOOKS_SCHEMA
+from quire.sources.tables import path_exists
 
 BUCKET = "bucket"
 # Default number of buckets of a store; choose about one per gigabyte of books.
@@ -47,14 +48,6 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's Hadoop file system (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

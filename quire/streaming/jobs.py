@@ -8,8 +8,6 @@ wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from quire.operators import store as store_ops
 from quire.plans.harvest import harvest_pages
 from quire.schema import COPY_KEYS, TABLES
 from quire.sources.store import apply_change, create_store, read_store
+from quire.sources.tables import locate_table
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -30,14 +29,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     matched through a glob, since a file stream needs a folder or pattern.
     ``files_per_trigger`` caps the new files one micro-batch takes.
     """
-    folder = os.path.join(root, name)
-    single = os.path.join(root, f"{name}.parquet")
-    if os.path.isdir(single):
-        path = single
-    elif os.path.isfile(single):
-        path = os.path.join(root, f"{name}.parque[t]")
-    else:
-        path = folder
+    path, single_file = locate_table(spark, root, name)
+    if single_file:
+        path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
