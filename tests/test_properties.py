@@ -103,3 +103,60 @@ def test_paging_plan_matches_loop(spark, monkeypatch_blocks, landing):
     assert bag(ingest.harvest_fetch_loop(page_df, req_df).collect()) == bag(fetch_rows)
     _, _, first = model.batches(volumes)
     assert bag(ingest.dedupe_batch(page_df, req_df).collect()) == bag(first)
+
+
+ABSENT = object()
+
+
+def _maybe(strategy):
+    return st.one_of(st.just(ABSENT), st.none(), strategy)
+
+
+TEXTS = st.sampled_from(["", "x", "Ærø, Jr.", "a,b", "NA", " y "])
+
+
+@st.composite
+def volumes(draw):
+    def put(target, key, strategy):
+        value = draw(_maybe(strategy))
+        if value is not ABSENT:
+            target[key] = value
+
+    info, sale = {}, {}
+    for key in ("title", "subtitle", "description", "language", "publisher", "publishedDate"):
+        put(info, key, TEXTS)
+    put(info, "authors", st.lists(TEXTS, max_size=3))
+    put(info, "categories", st.lists(TEXTS, max_size=3))
+    put(info, "industryIdentifiers", st.lists(st.fixed_dictionaries({"type": TEXTS}), max_size=2))
+    put(info, "readingModes", st.fixed_dictionaries({}, optional={"text": st.booleans(), "image": st.booleans()}))
+    put(info, "imageLinks", st.fixed_dictionaries({}, optional={"smallThumbnail": TEXTS, "thumbnail": TEXTS}))
+    for key in ("pageCount", "ratingsCount"):
+        put(info, key, st.integers(0, 5000))
+    put(info, "averageRating", st.sampled_from([0.0, 1.5, 4.0, 5.0]))
+    for key in ("country", "saleability", "buyLink"):
+        put(sale, key, TEXTS)
+    put(sale, "isEbook", st.booleans())
+    for key in ("listPrice", "retailPrice"):
+        put(sale, key, st.fixed_dictionaries({}, optional={"amount": st.sampled_from([0.0, 1.1, 9.99]),
+                                                           "currencyCode": st.sampled_from(["USD", "INR"])}))
+    volume = {}
+    put(volume, "id", st.sampled_from(["v1", "v2", "v3"]))
+    if draw(st.booleans()):
+        volume["volumeInfo"] = info
+    if draw(st.booleans()):
+        volume["saleInfo"] = sale
+    return volume
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(volumes(), min_size=1, max_size=12))
+def test_flatten_matches_model(spark, items):
+    body = json.dumps({"items": items})
+    pages = [{"request_id": 1, "search_key": "k", "start_index": 0, "status": 200, "body": body, "fetched_at": T0}]
+    requests = [{"request_id": 1, "search_key": " k ", "requested": 40.0, "requested_at": T0}]
+    page_df, req_df = _frame(spark, pages, "result_pages"), _frame(spark, requests, "harvest_requests")
+    _, _, kept = model.replay(requests, pages)
+    flat, rejects, first = model.batches(kept)
+    assert bag(ingest.validate_volumes(page_df, req_df).collect()) == bag(rejects)
+    assert bag(ingest.flatten_volumes(page_df, req_df).collect()) == bag(flat)
+    assert bag(ingest.dedupe_batch(page_df, req_df).collect()) == bag(first)
