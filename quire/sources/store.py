@@ -10,16 +10,17 @@ many search terms exist, and a large collection is split over several files
 by the adaptive rebalance before writing.  A store is always used with the
 bucket count it was created with.
 
-A bucket that a change empties is overwritten with one tombstone row (all
-columns NULL, ``book_id`` included).  ``read_store`` drops tombstones;
-``book_id`` is never NULL in a real row.  This keeps every change a plain
-overwrite of the partitions it touches, with no file deletion by this library.
+Every bucket a change rewrites also receives one tombstone row (all columns
+NULL, ``book_id`` included), so a bucket the change empties is still
+overwritten.  ``read_store`` drops tombstones; ``book_id`` is never NULL in a
+real row.  This keeps every change a plain overwrite of the partitions it
+touches, with no file deletion by this library.
 
 A change is applied in three committed steps, so a job stopped at any point
 can be re-run with the same result:
 
-1. the new content of every touched bucket is written to a staging folder
-   named after the change (skipped when that folder is already complete);
+1. the new content of every touched bucket, with its tombstone, is written to
+   a staging folder named after the change (skipped when already complete);
 2. the touched partitions are overwritten from the staging folder;
 3. the change id is appended to the progress table; changes already listed
    there are skipped on the next run.
@@ -40,7 +41,6 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
 _PROGRESS = T.StructType([T.StructField("change_id", T.StringType())])
-_BUCKETS = T.StructType([T.StructField(BUCKET, T.IntegerType())])
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -82,19 +82,19 @@ def create_store(spark: SparkSession, books: DataFrame, path: str,
     _partitioned(books, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def overwrite_buckets(content: DataFrame, touched: DataFrame, path: str, buckets: int) -> None:
-    """Make each bucket in ``touched`` hold exactly its rows of ``content``.
-
-    Buckets without rows in ``content`` get a tombstone.  Only the touched
-    partitions are replaced.
-    """
-    rows = _partitioned(content, buckets)
-    empty = touched.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti")
-    tombstones = empty.select(
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS], BUCKET
+def tombstones(spark: SparkSession, bucket_ids: list[int], buckets: int) -> DataFrame:
+    """One all-NULL row per listed bucket, so a rewrite of that bucket is never empty."""
+    listed = spark.range(buckets).where(F.col("id").isin(bucket_ids))
+    return listed.select(
+        *[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS],
+        F.col("id").cast("int").alias(BUCKET),
     )
+
+
+def overwrite_buckets(staged: DataFrame, path: str) -> None:
+    """Replace the store partitions of every bucket present in ``staged`` (25 columns and bucket)."""
     (
-        rows.unionByName(tombstones)
+        staged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -125,28 +125,23 @@ def apply_change(
     ``removals`` (``key``, ``_pos``) and ``additions`` (25 columns, ``_pos``)
     follow ``quire.operators.store.command_changes``.  The new content of the
     touched buckets is computed from their current rows (the bucket filter
-    prunes every other partition), staged, and then written over them.  The
-    touched-bucket list has at most ``buckets`` entries, so it is brought to
-    the driver as a partition filter.
+    prunes every other partition), staged together with one tombstone per
+    touched bucket, and then written over them.  The touched-bucket list has at
+    most ``buckets`` entries, so it is brought to the driver as a partition filter.
     """
     if is_applied(spark, state_path, change_id):
         return False
     stage = f"{state_path}/stage-{change_id}"
-    if not (is_complete(spark, f"{stage}/rows") and is_complete(spark, f"{stage}/buckets")):
+    if not is_complete(spark, stage):
         keys = removals.select("key").unionByName(additions.select(collection_key().alias("key")))
         touched = keys.select(bucket_of(F.col("key"), buckets).alias(BUCKET)).distinct()
         # At most ``buckets`` small integers: a bounded list that prunes partitions statically.
         touched_ids = [row[BUCKET] for row in touched.collect()]
         current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(touched_ids))
         content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
-        content.write.mode("overwrite").parquet(f"{stage}/rows")
-        listed = spark.range(buckets).where(F.col("id").isin(touched_ids))
-        listed.select(F.col("id").cast("int").alias(BUCKET)).write.mode("overwrite").parquet(
-            f"{stage}/buckets"
-        )
-    content = spark.read.schema(BOOKS_SCHEMA).parquet(f"{stage}/rows")
-    touched = spark.read.schema(_BUCKETS).parquet(f"{stage}/buckets")
-    overwrite_buckets(content, touched, store_path, buckets)
+        rows = content.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET))
+        rows.unionByName(tombstones(spark, touched_ids, buckets)).write.mode("overwrite").parquet(stage)
+    overwrite_buckets(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path)
     marker = spark.range(1).select(F.lit(change_id).cast("string").alias("change_id"))
     marker.write.mode("append").parquet(f"{state_path}/progress")
     return True
