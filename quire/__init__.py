@@ -13,6 +13,7 @@ Sub-packages:
 * ``quire.operators`` - ingest transforms, analyses, result shapers, sketches.
 * ``quire.plans``     - multi-step batch jobs that write their results.
 * ``quire.streaming`` - Structured Streaming jobs over landing tables.
-"""
 
-__all__ = ["schema"]
+``quire.plans.queries`` holds one entry point per query, each taking a session
+and the folder of landing tables; ``python -m quire`` runs one of them.
+"""
