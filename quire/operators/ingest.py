@@ -7,15 +7,15 @@ flattened each to the 25 store columns and kept the first copy of each volume.
 Here that loop is expressed over landed pages as joins, aggregations and windows:
 
 1. ``parse_pages``: every landed row is decoded far enough to validate its
-   JSON and count its volumes, in the map stage; only these narrow rows are
-   shuffled, by request and offset.
+   JSON and count its volumes, in the map stage; copies collapse there and
+   only narrow rows are shuffled.
 2. ``page_answers``: per (request, offset), the earliest valid answer and the
    number of attempts it took.
 3. ``plan_pages``: which offsets the loop takes, by a two-level running count
    over each request's narrow answers (block totals, then within blocks).
-4. ``used_volumes``: status-200 bodies are joined to the taken pages on their
-   copy key (the only shuffle of bodies); copies collapse on the already
-   sorted join output, and the volumes are exploded in result order.
+4. ``used_volumes``: status-200 bodies, their copies collapsed map-side, are
+   joined to the taken pages on their copy key (the only shuffle of bodies),
+   and the volumes are exploded in result order.
 5. ``limit_per_request``, ``validate_volumes``, ``flatten_volumes`` and
    ``dedupe_batch``.
 
@@ -103,8 +103,9 @@ def parse_pages(result_pages: DataFrame) -> DataFrame:
     ``parsed`` is true for status 200 with a body that is a JSON object;
     ``n_items`` is the length of ``items`` (0 when absent) for parsed pages and
     NULL otherwise.  Bodies are decoded only far enough to count items, in the
-    map stage, so the shuffle (by request and offset, which also serves the
-    per-offset attempt ranking downstream) carries a few narrow columns per page.
+    map stage, and copies are collapsed there too (partial aggregation), so
+    the shuffle carries a few narrow columns per distinct page, however many
+    copies of one page landed.
     """
     body = F.from_json("body", _COUNT_BODY, _JSON_OPTIONS)
     parsed = _is_parsed(F.col("_b"))
@@ -118,7 +119,7 @@ def parse_pages(result_pages: DataFrame) -> DataFrame:
         parsed.alias("parsed"),
         F.when(parsed, F.coalesce(F.size("_b.items"), F.lit(0))).cast("int").alias("n_items"),
     )
-    return narrow.repartition("request_id", "start_index").dropDuplicates(COPY_KEYS["result_pages"])
+    return narrow.dropDuplicates(COPY_KEYS["result_pages"])
 
 
 def page_answers(result_pages: DataFrame) -> DataFrame:
@@ -266,10 +267,11 @@ def used_volumes(result_pages: DataFrame, requests: DataFrame,
     keys = COPY_KEYS["result_pages"]
     plan = plan_pages(result_pages, requests) if plan is None else plan
     plan = plan.select(*keys, "search_key", "item_limit")
-    bodies = result_pages.where(F.col("status") == 200).select(*keys, "body")
+    # Copies collapse before the shuffle (partial aggregation in each map task),
+    # and the join reuses the resulting partitioning on the copy key.
+    bodies = result_pages.where(F.col("status") == 200).select(*keys, "body").dropDuplicates(keys)
     pages = (
         bodies.join(plan, keys)
-        .dropDuplicates(keys)
         .select(
             *keys,
             "search_key",
