@@ -7,6 +7,8 @@ resumed by running it again with the same folder, without duplicate output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +35,25 @@ def harvest_pages(spark: SparkSession, requests: DataFrame, result_pages: DataFr
     ``batches`` (request_id, seq and the 25 store columns).  Returns the batches.
     """
     _, rejected_requests = ingest.split_requests(requests)
-    write_once(spark, rejected_requests, f"{out}/rejected_requests")
     unparsed = ingest.parse_pages(result_pages).where((F.col("status") == 200) & ~F.col("parsed"))
-    write_once(spark, unparsed.drop("n_items"), f"{out}/unparsed_pages")
     kept = ingest.within_limit(ingest.used_volumes(result_pages, requests))
-    # Rejects and batches both come from the kept volumes: decode the pages once.
-    tagged = kept.withColumn("reason", ingest.reject_reason()).persist(StorageLevel.DISK_ONLY)
-    try:
-        valid, rejects = ingest.split_tagged(tagged)
-        write_once(spark, rejects, f"{out}/rejects")
-        return write_once(spark, ingest.first_copies(ingest.flatten(valid)), f"{out}/batches")
-    finally:
-        tagged.unpersist()
+    # The two small side outputs are independent jobs, submitted alongside the batch pipeline.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        side = [
+            pool.submit(write_once, spark, rejected_requests, f"{out}/rejected_requests"),
+            pool.submit(write_once, spark, unparsed.drop("n_items"), f"{out}/unparsed_pages"),
+        ]
+        # Rejects and batches both come from the kept volumes: decode the pages once.
+        tagged = kept.withColumn("reason", ingest.reject_reason()).persist(StorageLevel.DISK_ONLY)
+        try:
+            valid, rejects = ingest.split_tagged(tagged)
+            write_once(spark, rejects, f"{out}/rejects")
+            batches = write_once(spark, ingest.first_copies(ingest.flatten(valid)), f"{out}/batches")
+        finally:
+            tagged.unpersist()
+        for future in side:
+            future.result()
+    return batches
 
 
 def harvest_volume_records(spark: SparkSession, requests: DataFrame, volume_records: DataFrame,
