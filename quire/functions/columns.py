@@ -40,7 +40,7 @@ def lead_year(c: str | Column) -> Column:
 
     ``'2011-05-03'`` gives 2011, ``'19??'`` gives 19, a value starting with no
     digit (``'NA'``, ``'c1998'``) gives 0 and NULL stays NULL.  This is how a
-    date string compares with a number in the store's original SQL dialect.
+    date string compares with a number in the catalogue's established definitions.
     """
     c = _col(c)
     digits = F.regexp_extract(c, r"^([0-9]{1,4})", 1)

@@ -1,9 +1,9 @@
 """The nineteen catalogue analyses over the flat books table.
 
 Each function takes the books DataFrame and returns a lazy DataFrame with the
-columns the analysis has always reported.  The analyses answer what the stored
-SQL of the catalogue computes, which in a few places differs from the question
-its menu title asks; ``quire.operators.titled`` answers the titles.
+columns the analysis has always reported.  The analyses keep the catalogue's
+established definitions, which in a few places are narrower than the wording
+of the question; ``quire.operators.titled`` answers the questions as worded.
 
 Shared rules: every stored row counts, repeats included; strings compare
 exactly; NULLs fail comparisons, are skipped by means and extremes and form one

@@ -1,10 +1,10 @@
-"""Analyses that answer the catalogue questions as their menu titles ask them.
+"""Analyses that answer the catalogue questions as they are worded.
 
-The stored SQL of several questions computes something narrower than its title
-(``quire.operators.analyses``).  These variants answer the titles: they split
-author and category lists into individual names, use the numeric year, exclude
-sentinels where a title implies real values, and take means where the title
-says "average".
+The established definitions of several questions (``quire.operators.analyses``)
+compute something narrower than their wording.  These variants answer the
+wording: they split author and category lists into individual names, use the
+numeric year, exclude sentinels where a question implies real values, and
+take means where a question says "average".
 """
 
 from __future__ import annotations
