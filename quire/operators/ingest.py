@@ -522,3 +522,56 @@ def reject_reason_summary(result_pages: DataFrame, requests: DataFrame,
         .groupBy("search_key", "reason")
         .agg(F.count(F.lit(1)).alias("rejected"))
     )
+
+
+def collection_freshness(result_pages: DataFrame, requests: DataFrame, books: DataFrame) -> DataFrame:
+    """Per harvested term: its latest harvest and whether the stored collection is that harvest.
+
+    One row per trimmed term with a valid request: ``requests`` (valid
+    requests), ``last_requested_at``, ``last_filled_request`` (the latest
+    request, by ``requested_at`` then id, whose batch has rows; NULL if none),
+    ``batch_rows`` (rows of that batch), ``stored_rows`` (stored rows whose
+    trimmed key is the term) and ``matches_batch`` (whether the stored rows
+    hold exactly the batch's volumes, as a multiset of ids).  Every step is an
+    aggregation or a join keyed by term.
+    """
+    valid = clean_requests(requests)
+    per_term = valid.groupBy("search_key").agg(
+        F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last_requested_at")
+    )
+    batches = dedupe_batch(result_pages, requests).select("request_id", "search_key", "book_id")
+    filled = batches.select("request_id").distinct().join(valid, "request_id")
+    latest = filled.groupBy("search_key").agg(
+        F.max_by("request_id", F.struct("requested_at", "request_id")).alias("last_filled_request")
+    )
+    batch_ids = batches.join(
+        latest.withColumnRenamed("last_filled_request", "request_id"), ["search_key", "request_id"], "left_semi"
+    ).groupBy("search_key", "book_id").agg(F.count(F.lit(1)).alias("_in_batch"))
+    stored_ids = (
+        books.select(trim_outer("search_key").alias("search_key"), "book_id")
+        .join(per_term.select("search_key"), "search_key", "left_semi")
+        .groupBy("search_key", "book_id")
+        .agg(F.count(F.lit(1)).alias("_in_store"))
+    )
+    compared = (
+        batch_ids.join(stored_ids, ["search_key", "book_id"], "full_outer")
+        .groupBy("search_key")
+        .agg(
+            F.sum(F.coalesce("_in_batch", F.lit(0))).alias("batch_rows"),
+            F.sum(F.coalesce("_in_store", F.lit(0))).alias("stored_rows"),
+            F.max((F.coalesce("_in_batch", F.lit(0)) != F.coalesce("_in_store", F.lit(0))).cast("int")).alias("_diff"),
+        )
+    )
+    return (
+        per_term.join(latest, "search_key", "left")
+        .join(compared, "search_key", "left")
+        .select(
+            "search_key",
+            "requests",
+            "last_requested_at",
+            "last_filled_request",
+            F.coalesce("batch_rows", F.lit(0)).cast("bigint").alias("batch_rows"),
+            F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+            (F.col("last_filled_request").isNotNull() & (F.coalesce("_diff", F.lit(0)) == 0)).alias("matches_batch"),
+        )
+    )

@@ -398,3 +398,7 @@ def publisher_spellings(spark: SparkSession, root: str) -> DataFrame:
 
 def price_by_currency(spark: SparkSession, root: str) -> DataFrame:
     return collections.price_by_currency(_books(spark, root))
+
+
+def collection_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.collection_freshness(_pages(spark, root), _requests(spark, root), _books(spark, root))

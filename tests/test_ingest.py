@@ -257,3 +257,27 @@ def test_flatten_can_keep_lists(spark):
     row = ingest.flatten(volumes, keep_arrays=True).collect()[0]
     assert row["authors_list"] == ["Gus, Jr.", "Hal"] and row["book_authors"] == "Gus, Jr.,Hal"
     assert row["categories_list"] == ["Art"]
+
+
+def test_collection_freshness(spark, landed):
+    from collections import Counter
+
+    books_raw = model.rows_of(landed["root"], "books")
+    clean = model.clean_requests(landed["raw_requests"])
+    _, _, first = model.batches(landed["volumes"])
+    per_request = {}
+    for row in first:
+        per_request.setdefault(row[0], []).append(row[2])
+    want = []
+    for term in {r["search_key"] for r in clean.values()}:
+        reqs = [r for r in clean.values() if r["search_key"] == term]
+        filled = [r for r in reqs if per_request.get(r["request_id"])]
+        last = max(filled, key=lambda r: (r["requested_at"], r["request_id"])) if filled else None
+        batch = Counter(per_request[last["request_id"]]) if last else Counter()
+        stored = Counter(b["book_id"] for b in books_raw if b["search_key"].strip(model.WS) == term)
+        want.append((term, len(reqs), max(r["requested_at"] for r in reqs),
+                     last["request_id"] if last else None, sum(batch.values()), sum(stored.values()),
+                     last is not None and batch == stored))
+    books = read_table(spark, landed["root"], "books")
+    got = ingest.collection_freshness(landed["pages"], landed["requests"], books)
+    assert bag(got.collect()) == bag(want)
