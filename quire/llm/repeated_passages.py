@@ -25,7 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.words import Words, slices, split_words, text_buffer, window_hashes, window_positions
+from quire.llm.words import (
+    Words,
+    covered,
+    ranges,
+    slices,
+    split_words,
+    text_buffer,
+    window_hashes,
+    window_positions,
+)
 
 # Text bytes for one index block and for one group of documents: both then fit a task's memory.
 BLOCK_BYTES = 8 << 20
@@ -127,33 +136,13 @@ def _look_up(parts: int):
             rows["block"].append(block)
             rows["docs"].append(docs[own].tobytes())
             rows["counts"].append(counts[own].tobytes())
-            rows["flags"].append(np.packbits(flags[_ranges(starts[own], counts[own])]).tobytes())
+            rows["flags"].append(np.packbits(flags[ranges(starts[own], counts[own])]).tobytes())
         return pa.table([pa.array(rows["part"], pa.int32()), pa.array(rows["block"], pa.int32())]
                         + [pa.array(rows[k], pa.binary()) for k in ("docs", "counts", "flags")], names=list(rows))
 
     return run
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All of ``start, start + 1, ...`` for each start, ``count`` numbers each."""
-    counts = counts.astype(np.int64)
-    before = np.cumsum(counts) - counts
-    return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
-
-
-def _factor_words(found: np.ndarray, window: int) -> np.ndarray:
-    """Words covered by factors, for a batch whose phrases starting at ``found`` words are repeats.
-
-    A run of found phrases is one greedy factor; a run that starts inside the previous factor is
-    the match across its boundary.  The factors cover every found phrase's ``window`` words.
-    """
-    edges = np.zeros(len(found) + window, np.int32)
-    starts = np.flatnonzero(found)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + window, -1) if len(starts) else None
-    return np.cumsum(edges)[:len(found)] > 0
-
-
 def _cut(words: Words, bounds: np.ndarray, removed: np.ndarray) -> pa.Array:
     """The texts without the removed words and the white space after each of them."""
     following = np.append(words.starts[1:], len(words.data))
@@ -194,9 +183,11 @@ def _parse(window: int, blocks: int):
                     wanted = place * blocks + block[runs[:-1]]
                     at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
                     same = (known[place] == ids) & (key[at] == wanted) & (counts[at] == np.diff(runs))
-                    own = positions[_ranges(runs[:-1][same], np.diff(runs)[same])]
-                    found[own] = flags[_ranges(starts[at[same]], counts[at[same]])]
-                removed = _factor_words(found, window)
+                    own = positions[ranges(runs[:-1][same], np.diff(runs)[same])]
+                    found[own] = flags[ranges(starts[at[same]], counts[at[same]])]
+                # A run of found phrases is one greedy factor; a run that starts inside the factor
+                # before it is the match across that boundary.
+                removed = covered(found, window)
                 per_text = np.append(0, np.cumsum(removed))[words.offsets]
                 n_words = np.diff(words.offsets)
                 kept = _cut(words, bounds, removed)

@@ -62,6 +62,19 @@ def spans_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: in
     return (sums[ends] - sums[starts]) * powers(inverse, n + 1)[starts]
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """64-bit hashes of byte spans given in text order, worked off in pieces to bound memory."""
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + PIECE_BYTES, "right")))
+        low = starts[i]
+        piece = codes[data[low:ends[j - 1]]]
+        hashes[i:j] = spans_hash(piece, starts[i:j] - low, ends[i:j] - low, BYTE_BASE)
+        i = j
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of a batch: byte spans in ``data``, 64-bit hashes and each text's word range."""
@@ -99,16 +112,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    codes = _FOLDED_CODES if fold_case else _BYTE_CODES
-    hashes = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + PIECE_BYTES, "right")))
-        low = starts[i]
-        piece = codes[data[low:ends[j - 1]]]
-        hashes[i:j] = spans_hash(piece, starts[i:j] - low, ends[i:j] - low, BYTE_BASE)
-        i = j
-    hashes = mix(hashes + (ends - starts).astype(np.uint64))
+    hashes = hash_spans(data, starts, ends, _FOLDED_CODES if fold_case else _BYTE_CODES)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
@@ -135,6 +139,22 @@ def window_positions(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(texts)) - before[texts] + words.offsets[:-1][texts], texts
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All of ``start, start + 1, ...`` for each start, ``count`` numbers each."""
+    counts = counts.astype(np.int64)
+    before = np.cumsum(counts) - counts
+    return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
+
+
+def covered(found: np.ndarray, window: int) -> np.ndarray:
+    """Which words lie in a window of ``window`` words that starts at a ``found`` word."""
+    edges = np.zeros(len(found) + window, np.int32)
+    starts = np.flatnonzero(found)
+    edges[starts] += 1
+    edges[starts + window] -= 1
+    return np.cumsum(edges)[:len(found)] > 0
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a record batch into runs of rows of about ``max_bytes`` of text, to bound memory.
 
