@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.session import scratch_path
@@ -36,3 +39,19 @@ def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame
     share = min(1.0, 1.2 * size / max(total, 1))
     draw = F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(1 << 30))
     return rows.where(draw < int(share * (1 << 30))).orderBy(draw, key).limit(size)
+
+
+def shared_object(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast an object of this package; the result returns it inside a task.
+
+    Each Python worker unpickles it once and keeps it between tasks, with what it has remembered.
+    """
+    held = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> object:
+        state = held.value
+        if "value" not in state:
+            state["value"] = cloudpickle.loads(state.pop("pickled"))
+        return state["value"]
+
+    return get
