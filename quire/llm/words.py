@@ -24,6 +24,10 @@ PIECE_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+# ASCII characters other than letters and digits, for words without punctuation.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[c for c in range(128) if not chr(c).isalnum()]] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Finalise 64-bit values so that every input bit affects every output bit."""
@@ -101,10 +105,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Split and hash every text of an Arrow string array; ``fold_case`` hashes A-Z as a-z."""
+def split_words(texts: pa.Array, fold_case: bool = False, separators: np.ndarray = _SPACE) -> Words:
+    """Split and hash every text of an Arrow string array; ``fold_case`` hashes A-Z as a-z.
+
+    ``separators`` flags the bytes that no word contains.
+    """
     data, bounds = text_buffer(texts)
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True
     begins = inside.copy()
