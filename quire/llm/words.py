@@ -40,8 +40,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_BASE))
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
+FOLDED_CODES = _BYTE_CODES.copy()
+FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -119,7 +119,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, separators: np.ndarray
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = hash_spans(data, starts, ends, _FOLDED_CODES if fold_case else _BYTE_CODES)
+    hashes = hash_spans(data, starts, ends, FOLDED_CODES if fold_case else _BYTE_CODES)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
