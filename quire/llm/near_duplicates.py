@@ -9,8 +9,11 @@ Documents that share a key are candidates.  Every link is confirmed on the full
 1. equal sets collapse to their smallest document, so a large group of copies costs one document;
 2. in each bucket every document is compared with the bucket's smallest document;
 3. buckets that still hold several components compare all pairs between different components, so a
-   link that avoids the smallest document is found too.  A 256-bit sketch rejects dissimilar
-   pairs inside the join, before they become rows.
+   link that avoids the smallest document is found too.
+
+Two sketches reject dissimilar pairs inside the joins, before they become rows: the parity of the number of
+shingles in each of 1,024 hash ranges, which bounds how much two sets differ, and 256 MinHash bits for
+sets too large for that.
 """
 
 from __future__ import annotations
@@ -31,11 +34,14 @@ from quire.llm.words import mix, slices, split_words, window_hashes
 BANDS = 10
 BAND_VALUES = 2
 SKETCH_BITS = 256
+PARITY_BITS = 1024
 
 _MULTIPLIERS = mix(np.arange(1, 2 * BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+_SKETCHES = [f"s{k}" for k in range(SKETCH_BITS // 64)]
+_PARITIES = [f"p{k}" for k in range(PARITY_BITS // 64)]
 _SIGNATURE = (
     "doc_id long, n_shingles long, set_a long, set_b long, left_bands array<long>, right_bands array<long>, "
-    "s0 long, s1 long, s2 long, s3 long"
+    + ", ".join(f"{name} long" for name in _SKETCHES + _PARITIES)
 )
 
 
@@ -85,6 +91,15 @@ def _sketch(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(filled.astype(np.uint8), axis=1).view(np.int64)
 
 
+def _parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One bit per text and hash range: whether an odd number of shingles falls there."""
+    n = len(offsets) - 1
+    slot = np.repeat(np.arange(n), np.diff(offsets)) * PARITY_BITS
+    slot += ((values >> np.uint64(20)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(slot, minlength=n * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(n, PARITY_BITS), axis=1).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +108,8 @@ def _signatures(size: int):
                 counts = np.diff(offsets)
                 some = counts > 0
                 n = int(some.sum())
-                out = np.zeros((len(counts), 2 + 2 * BANDS + 4), np.int64)
+                n_sketch = len(_SKETCHES) + len(_PARITIES)
+                out = np.zeros((len(counts), 2 + 2 * BANDS + n_sketch), np.int64)
                 if n:
                     starts = offsets[:-1][some]
                     out[some, 0] = np.add.reduceat(mix(values), starts).view(np.int64)
@@ -101,7 +117,8 @@ def _signatures(size: int):
                     low = np.stack([np.minimum.reduceat(values * m, starts) for m in _MULTIPLIERS], 1)
                     bands = mix(low[:, 0::2] * np.uint64(3) + mix(low[:, 1::2]))
                     out[some, 2:2 + 2 * BANDS] = bands.view(np.int64)
-                    out[some, -4:] = _sketch(values, np.append(starts, len(values)))
+                    bounds = np.append(starts, len(values))
+                    out[some, -n_sketch:] = np.hstack([_sketch(values, bounds), _parities(values, bounds)])
                 lists = [
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(counts) + 1, dtype=np.int32) * BANDS),
@@ -110,9 +127,9 @@ def _signatures(size: int):
                     for k in (2, 2 + BANDS)
                 ]
                 columns = [part.column("doc_id"), pa.array(counts), pa.array(out[:, 0]), pa.array(out[:, 1]), *lists]
-                columns += [pa.array(out[:, k]) for k in range(-4, 0)]
-                yield pa.RecordBatch.from_arrays(columns, names=[
-                    "doc_id", "n_shingles", "set_a", "set_b", "left_bands", "right_bands", "s0", "s1", "s2", "s3"])
+                columns += [pa.array(out[:, k]) for k in range(-n_sketch, 0)]
+                names = ["doc_id", "n_shingles", "set_a", "set_b", "left_bands", "right_bands"]
+                yield pa.RecordBatch.from_arrays(columns, names=names + _SKETCHES + _PARITIES)
 
     return run
 
@@ -129,15 +146,25 @@ def _sets(size: int):
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether set sizes and sketches allow the similarity; wrong about one time in 100,000 at the limit.
+    """Whether set sizes and sketches allow the similarity.
 
-    Texts with few shingles fill few hash ranges, so their sketches get a wider margin.
+    Sizes and parities never refuse a pair that reaches it: sets with that similarity differ in at most
+    ``(1 - s) / (1 + s)`` of their summed sizes, and parities differ in no more places than sets do.  The MinHash
+    bits are wrong about one time in 100,000 at the limit.  Texts with few shingles fill few hash ranges,
+    so these bits get a wider margin there.
     """
     low = F.least(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"))
     high = F.greatest(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"))
-    distance = sum(F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(4))
+
+    def distance(names: list[str]) -> Column:
+        return sum(F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in names)
+
     margin = F.lit((1 - percent / 100) / 2) + 1.6 / F.sqrt(F.least(low, F.lit(SKETCH_BITS)))
-    return (low * 100 >= high * percent) & (distance <= SKETCH_BITS * margin)
+    return (
+        (low * 100 >= high * percent)
+        & (distance(_PARITIES) * (100 + percent) <= (low + high) * (100 - percent))
+        & (distance(_SKETCHES) <= SKETCH_BITS * margin)
+    )
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -178,7 +205,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .select("key", "doc_id", F.first("doc_id").over(in_bucket).alias("lowest"),
                 F.count("doc_id").over(in_bucket).alias("members"))
         .where("members > 1"), "buckets")
-    marks = firsts.select("doc_id", "n_shingles", "s0", "s1", "s2", "s3")
+    marks = firsts.select("doc_id", "n_shingles", *_SKETCHES, *_PARITIES)
 
     stars = buckets.where("doc_id != lowest").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
     likely = stored(
