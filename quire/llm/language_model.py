@@ -6,6 +6,9 @@ over the whole corpus.  The counts are stored in a Bloom filter of a fixed size:
 reader finds the level by asking for level 1, 2, 3, ... until an answer is no.  False answers can
 only raise a level, and each further level makes them rarer.
 
+As in the plain score below, any word that training never had gets the share of one occurrence, so scores
+compare texts over one vocabulary; they do not sum to one over all conceivable words.
+
 The filter is built by the tasks in segments and broadcast; its size is a parameter and does not depend
 on the corpus.  Each order's probability is smoothed with the next lower one:
 ``(c(context, letter) + K * lower) / (c(context) + K)``.
