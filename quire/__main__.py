@@ -5,7 +5,8 @@
 QUERY is a function name of ``quire.plans.queries`` (for example
 ``format_availability`` or ``harvest_to_batches``).  With ``--out`` the result
 is written as Parquet; otherwise its first rows are printed.  ``--local`` starts
-a local session; without it the session of ``spark-submit`` is used.
+a local session; without it the session of ``spark-submit`` is used.  Jobs that keep a store take
+``--job-folder``, and ``--change`` for a new change of the store kept there.
 """
 
 from __future__ import annotations
@@ -34,9 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--local", action="store_true", help="start a local session")
+    parser.add_argument("--job-folder", help="folder in which a job's store and progress last between runs")
+    parser.add_argument("--change", help="name of this change of the store; each name applies once")
     args = parser.parse_args(argv)
+    chosen = {"job_folder": args.job_folder, "change": args.change}
+    options = {name: value for name, value in chosen.items() if value}
+    if unknown := set(options) - set(inspect.signature(getattr(queries, args.query)).parameters):
+        parser.error(f"{args.query} takes no {', '.join(sorted(unknown))}")
     spark = local_session() if args.local else SparkSession.builder.getOrCreate()
-    result = getattr(queries, args.query)(spark, args.folder)
+    result = getattr(queries, args.query)(spark, args.folder, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

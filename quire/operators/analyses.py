@@ -217,12 +217,6 @@ def many_author_books(books: DataFrame, more_than: int = 3) -> DataFrame:
     )
 
 
-MANY_AUTHOR_BOOKS_SQL = """
-SELECT book_title, length(book_authors) - length(replace(book_authors, ',', '')) + 1 AS author_count
-FROM books WHERE length(book_authors) - length(replace(book_authors, ',', '')) + 1 > 3
-"""
-
-
 def ratings_count_above_rating(books: DataFrame) -> DataFrame:
     """Rows whose ratings count exceeds the same row's star rating."""
     return books.where(F.col("ratingsCount") > F.col("averageRating")).select(
@@ -235,25 +229,40 @@ SELECT book_title, ratingsCount FROM books WHERE ratingsCount > averageRating
 """
 
 
+# A key is common if it holds more than one in this many rows; there are at most as many such keys.
+COMMON_KEY_SHARE = 1000
+
+
+def rows_of_keys(rows: DataFrame, counts: DataFrame, wanted: Column, keys: list[str]) -> DataFrame:
+    """Rows whose key satisfies ``wanted``, a condition on ``counts`` (the keys and their rows ``n``).
+
+    Common keys are few by definition, so they are broadcast and their rows stay where they are.  Only
+    the rows of other keys are shuffled to their key.
+    """
+    total = counts.agg(F.sum("n").alias("_total"))
+    shares = counts.crossJoin(F.broadcast(total)).withColumn("_common", F.col("n") * COMMON_KEY_SHARE > F.col("_total"))
+    common = shares.where("_common").select(*keys, wanted.alias("_wanted"))
+    rare = shares.where(~F.col("_common") & wanted).select(*keys)
+    tagged = rows.join(F.broadcast(common), keys, "left")
+    matched = tagged.where("_wanted").select(*rows.columns)
+    return matched.unionByName(
+        tagged.where("_wanted IS NULL").select(*rows.columns).join(rare, keys, "left_semi"))
+
+
 def same_author_same_date(books: DataFrame) -> DataFrame:
     """Rows sharing their whole author string and whole date string with another row.
 
-    The repeated pairs come from a partially aggregated count and are matched
-    back with a semi join, so a pair holding a large share of the rows (for
-    example no author and no date) is split by adaptive skew handling instead of
-    landing in one task.  The sort carries the title as a tie breaker so range
-    partitioning can spread one large pair over several output partitions.
+    The repeated pairs come from a partially aggregated count.  A pair holding a large share of the
+    rows (for example no author and no date) is matched without a shuffle, see ``rows_of_keys``.  The sort
+    carries the title as a tie breaker so range partitioning can spread one large pair over several
+    output partitions.
     """
     keys = ["book_authors", "publish_year"]
-    present = books.where(F.col("book_authors").isNotNull() & F.col("publish_year").isNotNull())
-    repeated = (
-        present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
-    )
-    return (
-        present.join(repeated, keys, "left_semi")
-        .select("book_title", "book_authors", "publish_year")
-        .orderBy("book_authors", "publish_year", F.asc_nulls_first("book_title"))
-    )
+    present = books.select("book_title", *keys).where(
+        F.col("book_authors").isNotNull() & F.col("publish_year").isNotNull())
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return rows_of_keys(present, counts, F.col("n") > 1, keys).orderBy(
+        "book_authors", "publish_year", F.asc_nulls_first("book_title"))
 
 
 SAME_AUTHOR_SAME_DATE_SQL = """
@@ -388,9 +397,8 @@ WHERE averageRating > m + 2 * sd OR averageRating < m - 2 * sd
 def best_large_publishers(books: DataFrame, more_than: int = 10) -> DataFrame:
     """Among publishers with more than ``more_than`` rows, all tied for the highest maximum rating.
 
-    ``avg_rating`` keeps its historical name although it is the maximum.  The
-    rank filter lets Spark keep only local leaders before the single-partition
-    window, so the window sees a handful of rows.
+    ``avg_rating`` keeps its historical name although it is the maximum.  All leaders share
+    rank 1, so each publisher is compared with the one global maximum; no task sees them all.
     """
     groups = (
         books.where(F.col("publisher").isNotNull())
@@ -398,10 +406,9 @@ def best_large_publishers(books: DataFrame, more_than: int = 10) -> DataFrame:
         .agg(F.max("averageRating").alias("avg_rating"), F.count(F.lit(1)).alias("book_count"))
         .where(F.col("book_count") > more_than)
     )
-    ranked = groups.withColumn(
-        "ranks", F.rank().over(Window.orderBy(F.desc_nulls_last("avg_rating"))).cast("bigint")
-    )
-    return ranked.where(F.col("ranks") == 1)
+    top = groups.agg(F.max("avg_rating").alias("_top"))
+    leaders = groups.crossJoin(F.broadcast(top)).where(F.col("avg_rating").eqNullSafe(F.col("_top")))
+    return leaders.drop("_top").withColumn("ranks", F.lit(1).cast("bigint"))
 
 
 BEST_LARGE_PUBLISHERS_SQL = """

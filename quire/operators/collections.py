@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import book_type, fold_text, trim_outer
-from quire.operators.analyses import SQL_WHITESPACE
+from quire.operators.analyses import SQL_WHITESPACE, rows_of_keys
 from quire.schema import BOOK_COLUMNS
 
 
@@ -123,10 +123,13 @@ GROUP BY book_id HAVING count(*) >= 2
 def store_duplicate_audit(books: DataFrame) -> DataFrame:
     """Volumes stored more than once under the same exact key, with the number of distinct versions.
 
-    Identical rows are collapsed first (grouping on all 25 columns, which
-    aggregates partially on the map side), then versions are counted per key.
+    Rows are counted by key and id first.  Only rows of repeated ones are then compared in all 25 columns:
+    identical rows collapse (partially on the map side), and what is left are the versions.
     """
-    versions = books.groupBy(*BOOK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    present = books.where("search_key IS NOT NULL AND book_id IS NOT NULL")
+    counts = present.groupBy("search_key", "book_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = rows_of_keys(present, counts, F.col("n") > 1, ["search_key", "book_id"])
+    versions = repeated.groupBy(*BOOK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("search_key", "book_id")
         .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("version_count"))

@@ -51,6 +51,7 @@ _COUNT_BODY = T.StructType([
     T.StructField("items", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
     T.StructField(CORRUPT_BODY, T.StringType()),
 ])
+_END_MARKED = T.ArrayType(T.StructType([T.StructField("_end", T.BooleanType())]))
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_BODY}
 
 
@@ -93,6 +94,16 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 # Pages
 
 
+def _is_whole_json(body: str) -> Column:
+    """Whether nothing follows the JSON object in a body.
+
+    Spark's parser stops at the end of the first value.  Put between brackets with an end mark behind it,
+    a whole body is one of exactly two elements.
+    """
+    marked = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(',{"_end":true}]')), _END_MARKED)
+    return F.coalesce((F.size(marked) == 2) & marked[0].isNotNull() & marked[1]["_end"], F.lit(False))
+
+
 def _is_parsed(body: Column) -> Column:
     return (F.col("status") == 200) & body.isNotNull() & body[CORRUPT_BODY].isNull()
 
@@ -108,9 +119,9 @@ def parse_pages(result_pages: DataFrame) -> DataFrame:
     copies of one page landed.
     """
     body = F.from_json("body", _COUNT_BODY, _JSON_OPTIONS)
-    parsed = _is_parsed(F.col("_b"))
+    parsed = _is_parsed(F.col("_b")) & F.col("_whole")
     narrow = result_pages.select(
-        "request_id", "start_index", "status", "fetched_at", body.alias("_b")
+        "request_id", "start_index", "status", "fetched_at", body.alias("_b"), _is_whole_json("body").alias("_whole")
     ).select(
         "request_id",
         "start_index",
@@ -461,6 +472,61 @@ def volume_record_rejects(volume_records: DataFrame, requests: DataFrame) -> Dat
 # Accounting
 
 
+def _volume_counts(volumes: DataFrame) -> DataFrame:
+    """Per request: volumes kept by the limit, rejected ones and distinct valid ones."""
+    reason = reject_reason()
+    per_volume = volumes.groupBy("request_id", F.when(reason.isNull(), F.col("id")).alias("_valid_id")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(reason.isNotNull()).alias("_rejected"))
+    return per_volume.groupBy("request_id").agg(
+        F.sum("_n").alias("items_kept"),
+        F.sum("_rejected").alias("rejected"),
+        F.count("_valid_id").alias("books_out"),
+    )
+
+
+def unfinished_requests(result_pages: DataFrame) -> DataFrame:
+    """Requests whose harvest ended at an offset that never gave a valid page (column ``request_id``)."""
+    last = page_answers(result_pages).groupBy("request_id").agg(
+        F.max_by(F.col("attempts").isNull(), "start_index").alias("_failed"))
+    return last.where("_failed").select("request_id")
+
+
+def harvest_coverage(result_pages: DataFrame, requests: DataFrame, volume_records: DataFrame) -> DataFrame:
+    """Per valid request: the share of the requested count in its batch, and where the rest was lost.
+
+    A request's batch comes from its landed pages, or from its decoded volumes if no page landed.  The
+    requested count is ``in_batch`` plus five losses: ``lost_limit`` (its fraction), ``lost_rejects``,
+    ``lost_copies``, and what never arrived.  That is ``lost_short`` if the results ran out, and
+    ``lost_failed`` if a page failed or is missing, or if nothing landed.  ``main_loss`` names the largest.
+    """
+    plan = plan_pages(result_pages, requests)
+    last = plan.groupBy("request_id").agg(F.max_by("n_items", "start_index").alias("_last_items"))
+    from_pages = _volume_counts(within_limit(used_volumes(result_pages, requests, plan)))
+    landed = result_pages.select("request_id").distinct()
+    decoded = volume_records.join(landed, "request_id", "left_anti")
+    from_records = _volume_counts(decoded_volumes(decoded, requests)).withColumn("_last_items", F.lit(0))
+    counts = from_pages.join(last, "request_id", "full").unionByName(from_records)
+
+    def number(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    missing = F.col("item_limit") - number("items_kept")
+    ran_out = F.coalesce(F.col("_last_items") < PAGE_SIZE, F.lit(False))
+    rows = clean_requests(requests).join(counts, "request_id", "left").select(
+        "request_id", "search_key", "requested", number("books_out").alias("in_batch"),
+        (number("books_out") / F.col("requested")).alias("coverage"),
+        F.when(ran_out, F.lit(0)).otherwise(missing).cast("bigint").alias("lost_failed"),
+        F.when(ran_out, missing).otherwise(F.lit(0)).cast("bigint").alias("lost_short"),
+        (F.col("requested") - F.col("item_limit")).alias("lost_limit"),
+        number("rejected").alias("lost_rejects"),
+        (number("items_kept") - number("rejected") - number("books_out")).alias("lost_copies"),
+    )
+    losses = ["short", "failed", "limit", "rejects", "copies"]
+    largest = F.greatest(*[F.col(f"lost_{name}").cast("double") for name in losses])
+    main = F.coalesce(*[F.when(F.col(f"lost_{name}") == largest, F.lit(name)) for name in losses])
+    return rows.withColumn("main_loss", F.when(largest > 0, main))
+
+
 def harvest_report(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Per landed request: pages and volumes from arrival to batch.
 
@@ -475,17 +541,7 @@ def harvest_report(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
     used = plan.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("pages_used"), F.sum("n_items").cast("bigint").alias("items_seen")
     )
-    reason = reject_reason()
-    per_volume = (
-        within_limit(used_volumes(result_pages, requests, plan))
-        .groupBy("request_id", F.when(reason.isNull(), F.col("id")).alias("_valid_id"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(reason.isNotNull()).alias("_rejected"))
-    )
-    kept = per_volume.groupBy("request_id").agg(
-        F.sum("_n").alias("items_kept"),
-        F.sum("_rejected").alias("rejected"),
-        F.count("_valid_id").alias("books_out"),
-    )
+    kept = _volume_counts(within_limit(used_volumes(result_pages, requests, plan)))
 
     def zero(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators import analyses
+from quire.session import scratch_path
 
 # monotonically_increasing_id puts the partition index in the upper 31 bits and
 # the record number within the partition in the lower 33 bits.
@@ -21,10 +22,13 @@ def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFr
 
     The frame is range-partitioned and sorted; every row gets its index within
     its partition, and the partition offsets come from a per-partition count
-    (one small row per partition) turned into a running sum.  The sort is shared
-    by both branches through exchange reuse.
+    (one small row per partition) turned into a running sum.  The sorted rows are
+    written once with their partition and index, so both uses see the same ones.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    path = scratch_path(df.sparkSession, "numbered")
+    marked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    marked.write.parquet(path)
+    ordered = df.sparkSession.read.schema(marked.schema).parquet(path)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -83,7 +87,8 @@ def author_count_totals(books: DataFrame) -> DataFrame:
 
 AUTHOR_COUNT_TOTALS_SQL = f"""
 SELECT book_title, CAST(sum(author_count) AS BIGINT) AS author_count
-FROM ({analyses.MANY_AUTHOR_BOOKS_SQL}) GROUP BY book_title
+FROM (SELECT book_title, len(string_split(book_authors, ',')) AS author_count FROM books)
+WHERE author_count > 3 GROUP BY book_title
 """
 
 

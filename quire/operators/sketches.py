@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from quire.functions import author_names, book_type, trim_outer
 
-# Relative standard deviation asked of HyperLogLog++: 4096 registers per group.
-# Spark's sketch has no sparse form, so every group holds all registers in
-# every task; up to about ten thousand distinct values the estimate comes from
-# linear counting, whose error stays near 1%, well inside a 5% bound.
-DISTINCT_RSD = 0.02
+# Relative standard deviation asked of HyperLogLog++.  At 1% an error of 5% is five deviations away, so
+# it stays out of reach over many groups too.
+DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -1,8 +1,9 @@
 """Query entry points: each reads its tables from ``root`` and returns a DataFrame.
 
 ``root`` is a folder holding the landing tables (see ``quire.sources.tables``).
-Jobs that must write (batches, rejects, the store) write into a fresh folder
-under the session's checkpoint folder and return what they wrote, read back.
+Jobs that must write (batches, rejects, the store) return what they wrote, read back.  They write
+into ``job_folder``, where a stopped job goes on when it is called again, or into a fresh folder under the
+session's checkpoint folder.  ``change`` names a change of the store in that folder: each name applies once.
 """
 
 from __future__ import annotations
@@ -282,13 +283,13 @@ def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dedupe_batch(_pages(spark, root), _requests(spark, root))
 
 
-def harvest_to_batches(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "harvest")
+def harvest_to_batches(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "harvest")
     return harvest.harvest_pages(spark, _requests(spark, root), _pages(spark, root), out)
 
 
-def flatten_volume_records(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "decoded")
+def flatten_volume_records(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "decoded")
     records = read_table(spark, root, "volume_records")
     return harvest.harvest_volume_records(spark, _requests(spark, root), records, out)
 
@@ -305,29 +306,32 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # Store ---------------------------------------------------------------------------
 
-def append_batch(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "append")
+def append_batch(spark: SparkSession, root: str, job_folder: str | None = None,
+                 change: str = "append") -> DataFrame:
+    out = job_folder or scratch_path(spark, "append")
     return store_jobs.append_job(
-        spark, _books(spark, root), read_table(spark, root, "book_batches"), out
+        spark, _books(spark, root), read_table(spark, root, "book_batches"), out, change
     )
 
 
-def delete_collections(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "delete")
+def delete_collections(spark: SparkSession, root: str, job_folder: str | None = None,
+                       change: str = "delete") -> DataFrame:
+    out = job_folder or scratch_path(spark, "delete")
     return store_jobs.delete_job(
-        spark, _books(spark, root), read_table(spark, root, "store_commands"), out
+        spark, _books(spark, root), read_table(spark, root, "store_commands"), out, change
     )
 
 
-def replace_collections(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "replace")
+def replace_collections(spark: SparkSession, root: str, job_folder: str | None = None,
+                        change: str = "replace") -> DataFrame:
+    out = job_folder or scratch_path(spark, "replace")
     return store_jobs.replace_job(
-        spark, _books(spark, root), read_table(spark, root, "book_batches"), out
+        spark, _books(spark, root), read_table(spark, root, "book_batches"), out, change
     )
 
 
-def apply_store_commands(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "commands")
+def apply_store_commands(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "commands")
     return store_jobs.replay_command_log(
         spark,
         _books(spark, root),
@@ -346,47 +350,48 @@ def collection_counts_after_commands(spark: SparkSession, root: str) -> DataFram
     return collections.collection_counts(final)
 
 
-def refresh_store_from_harvest(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "refresh")
+def refresh_store_from_harvest(spark: SparkSession, root: str, job_folder: str | None = None,
+                               change: str = "refresh") -> DataFrame:
+    out = job_folder or scratch_path(spark, "refresh")
     return harvest.refresh_store(
-        spark, _books(spark, root), _requests(spark, root), _pages(spark, root), out
+        spark, _books(spark, root), _requests(spark, root), _pages(spark, root), out, change
     )
 
 
-def analysis_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "dashboard")
+def analysis_dashboard(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "dashboard")
     return dashboard.write_dashboard(spark, _books(spark, root), out)
 
 
 # Streams -----------------------------------------------------------------------
 
-def stream_page_status_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.page_status_hourly(spark, root, scratch_path(spark, "page-status"))
+def stream_page_status_hourly(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    return streaming.page_status_hourly(spark, root, job_folder or scratch_path(spark, "page-status"))
 
 
-def stream_volume_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    return streaming.volume_dedupe(spark, root, scratch_path(spark, "volume-dedupe"))
+def stream_volume_dedupe(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    return streaming.volume_dedupe(spark, root, job_folder or scratch_path(spark, "volume-dedupe"))
 
 
-def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     return streaming.reject_counts(
-        spark, root, _requests(spark, root), scratch_path(spark, "reject-counts")
+        spark, root, _requests(spark, root), job_folder or scratch_path(spark, "reject-counts")
     )
 
 
-def stream_store_commands(spark: SparkSession, root: str) -> DataFrame:
+def stream_store_commands(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     return streaming.store_commands(
         spark,
         root,
         _books(spark, root),
         read_table(spark, root, "book_batches"),
-        scratch_path(spark, "store-commands"),
+        job_folder or scratch_path(spark, "store-commands"),
     )
 
 
-def stream_pages_to_store(spark: SparkSession, root: str) -> DataFrame:
+def stream_pages_to_store(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     return streaming.pages_to_store(
-        spark, root, _books(spark, root), _requests(spark, root), scratch_path(spark, "pages-to-store")
+        spark, root, _books(spark, root), _requests(spark, root), job_folder or scratch_path(spark, "pages-to-store")
     )
 
 
@@ -402,3 +407,8 @@ def price_by_currency(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_freshness(spark: SparkSession, root: str) -> DataFrame:
     return ingest.collection_freshness(_pages(spark, root), _requests(spark, root), _books(spark, root))
+
+
+def harvest_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.harvest_coverage(
+        _pages(spark, root), _requests(spark, root), read_table(spark, root, "volume_records"))

@@ -28,6 +28,9 @@ from quire.schema import RESULT_PAGES
 # workers need not have the package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Status of an attempt that raised instead of answering.
+NO_ANSWER = 0
+
 Fetch = Callable[[str, int, int], tuple[int, "str | None"]]
 
 
@@ -47,12 +50,20 @@ def _item_count(body: str | None) -> int | None:
 def harvest_term(request_id: int, term: str, requested: float, fetch: Fetch,
                  page_size: int = PAGE_SIZE, max_attempts: int = 3,
                  backoff_seconds: float = 1.0) -> list[dict]:
-    """Every response of one term's paging loop, in the order received."""
+    """Every response of one term's paging loop, in the order received.
+
+    An offset without a valid page after ``max_attempts`` ends the term; its failed attempts have landed too,
+    so ``ingest.unfinished_requests`` finds such terms.
+    """
     landed, items, start = [], 0, 0
     while items < requested:
         count = None
         for attempt in range(max_attempts):
-            status, body = fetch(term, start, page_size)
+            try:
+                status, body = fetch(term, start, page_size)
+            except Exception:
+                # The service gave no answer; what has landed so far stays.
+                status, body = NO_ANSWER, None
             landed.append({
                 "request_id": request_id, "search_key": term, "start_index": start,
                 "status": status, "body": body,

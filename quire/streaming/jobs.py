@@ -8,9 +8,9 @@ wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from quire.operators import ingest
@@ -18,7 +18,7 @@ from quire.operators import store as store_ops
 from quire.plans.harvest import harvest_pages
 from quire.schema import COPY_KEYS, TABLES
 from quire.sources.store import apply_change, create_store, read_store
-from quire.sources.tables import locate_table
+from quire.sources.tables import locate_table, path_exists
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -85,6 +85,13 @@ def _epoch_writer(path: str, bucket: Column | None = None):
     return write
 
 
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What the micro-batches wrote; no rows if there were none."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def page_status_hourly(spark: SparkSession, root: str, out: str,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Landed pages per UTC hour and status class, counting each distinct landed row once.
@@ -114,7 +121,7 @@ def page_status_hourly(spark: SparkSession, root: str, out: str,
     updates = f"{out}/updates"
     _run(counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(updates)), f"{out}/checkpoint")
     latest = (
-        spark.read.parquet(updates)
+        _written(spark, updates, counts.schema)
         .groupBy("window_start", "status_class", "request_id")
         .agg(F.max("pages").alias("pages"))
     )
@@ -144,10 +151,7 @@ def reject_counts(spark: SparkSession, root: str, requests: DataFrame, out: str,
     counts = rejects.groupBy("search_key", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     updates = f"{out}/updates"
     _run(counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(updates)), f"{out}/checkpoint")
-    try:
-        written = spark.read.parquet(updates)
-    except AnalysisException:
-        return spark.createDataFrame([], "search_key string, reason string, rejected bigint")
+    written = _written(spark, updates, counts.schema)
     return written.groupBy("search_key", "reason").agg(F.max("rejected").alias("rejected"))
 
 
@@ -171,21 +175,8 @@ def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batche
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         land(batch, epoch_id)
-        new_removals, new_additions = store_ops.command_changes(batch, book_batches)
-        touched = (
-            new_removals.select("key")
-            .unionByName(new_additions.select(store_ops.collection_key().alias("key")))
-            .distinct()
-        )
         landed = spark.read.parquet(landed_path).select(*TABLES["store_commands"].fieldNames())
-        start = books.join(touched, store_ops.collection_key(books["search_key"]) == touched["key"], "left_semi")
-        replayed = store_ops.apply_store_commands(start, landed, book_batches)
-        replayed = replayed.join(
-            touched, store_ops.collection_key(replayed["search_key"]) == touched["key"], "left_semi"
-        )
-        step = F.struct(F.lit(0).alias("step"))
-        removals = touched.withColumn("_pos", step)
-        additions = replayed.withColumn("_pos", step)
+        removals, additions = store_ops.replayed_change(books, batch, landed, book_batches)
         apply_change(spark, store_path, state_path, f"epoch-{epoch_id}", removals, additions)
 
     _run(commands.writeStream.foreachBatch(apply), f"{out}/checkpoint")
@@ -200,8 +191,8 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
     Each micro-batch first lands its pages (``out/pages/bucket=<b>/epoch=<id>``,
     bucketed by request).  The requests of every term it touched are then
     re-harvested from all pages landed for them so far (the bucket filter reads
-    only their buckets), and each touched term's collection is replaced by its latest
-    non-empty batch (by ``requested_at``, then id).  After the last page has
+    only their buckets), and each touched term's collection becomes its latest
+    non-empty batch (by ``requested_at``, then id), or its starting rows if there is none.  After the last page has
     landed, in any order, the store equals a batch refresh over all pages.
     """
     store_path, state_path, landed_path = f"{out}/store", f"{out}/state", f"{out}/pages"
@@ -224,7 +215,11 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
         )
         batches = harvest_pages(spark, requests, landed, f"{out}/harvest/epoch={epoch_id}")
         ordered = batches.join(related.select("request_id", "requested_at"), "request_id")
-        removals, additions = store_ops.replace_change(ordered, F.struct("requested_at", "request_id"))
+        # From the starting rows: a late page can empty a batch that was stored before.
+        keys = related.select(F.col("search_key").alias("key")).distinct()
+        content = store_ops.replace_with_last(
+            store_ops.in_collections(books, keys), ordered, F.struct("requested_at", "request_id"))
+        removals, additions = store_ops.content_change(keys, content)
         apply_change(spark, store_path, state_path, f"epoch-{epoch_id}", removals, additions)
 
     _run(pages.writeStream.foreachBatch(refresh), f"{out}/checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -55,19 +56,45 @@ def test_harvest_job_rerun_writes_no_duplicates(spark, odd, out):
     assert rejects == ingest.validate_volumes(odd["result_pages"], odd["harvest_requests"]).count()
 
 
-def test_command_replay_resumes_after_stop(spark, odd, out):
-    commands = odd["store_commands"]
+def test_command_log_may_grow_between_runs(spark, odd, out):
+    commands = odd["store_commands"].dropDuplicates(["command_id"])
+    # The first run gets the later half, so the second run's commands are late.
+    times = sorted(r[0] for r in commands.select("issued_at").collect())
+    late = commands.where(F.col("issued_at") < times[len(times) // 2])
+    store_jobs.replay_command_log(spark, odd["books"], commands.subtract(late), odd["book_batches"], out)
+    grown = store_jobs.replay_command_log(spark, odd["books"], commands, odd["book_batches"], out)
     want = bag(ops.apply_store_commands(odd["books"], commands, odd["book_batches"]).collect())
-    ordered = commands.dropDuplicates(["command_id"]).orderBy("issued_at", "command_id")
-    first_two = ordered.limit(2)
-    # A run that stopped after its first chunk of two commands.
-    store_jobs.replay_command_log(spark, odd["books"], first_two, odd["book_batches"], out,
-                                  commands_per_chunk=2)
-    resumed = store_jobs.replay_command_log(spark, odd["books"], commands, odd["book_batches"], out,
-                                            commands_per_chunk=2)
-    assert bag(resumed.collect()) == want
-    progress = spark.read.parquet(f"{out}/state/progress")
-    assert progress.count() == progress.distinct().count()
+    assert bag(grown.collect()) == want
+    again = store_jobs.replay_command_log(spark, odd["books"], commands, odd["book_batches"], out)
+    assert bag(again.collect()) == want
+
+
+def test_one_more_append_in_a_grown_log(spark, out):
+    # Made-up store and log: the second run adds one command to a log that was applied already.
+    def rows(ids, table, *more):
+        return spark.createDataFrame([(*more, *[i, "k"], *[None] * (len(BOOK_COLUMNS) - 2)) for i in ids], table)
+
+    books = rows(["a"], TABLES["books"])
+    day = datetime.datetime(2026, 1, 5)
+    batches = rows(["b"], TABLES["book_batches"], 7, 0, day)
+    log = [(1, "append", "k", 7, day), (2, "append", "k", 7, day)]
+    schema = "command_id bigint, action string, search_key string, batch_id bigint, issued_at timestamp"
+    for n in (1, 2):
+        store = store_jobs.replay_command_log(spark, books, spark.createDataFrame(log[:n], schema), batches, out)
+        assert sorted(r["book_id"] for r in store.collect()) == ["a"] + ["b"] * n
+
+
+def test_later_changes_in_one_folder_take_effect(spark, odd, out):
+    batches = odd["book_batches"]
+    ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+    monday, tuesday = (batches.where(F.col("batch_id").isin(part)) for part in (ids[::2], ids[1::2]))
+    want = ops.replace_collections(ops.replace_collections(odd["books"], monday), tuesday)
+    want = bag(ops.append_batch(want, monday).collect())
+    for _ in range(2):
+        store_jobs.replace_job(spark, odd["books"], monday, out, change="monday")
+        store_jobs.replace_job(spark, odd["books"], tuesday, out, change="tuesday")
+        final = store_jobs.append_job(spark, odd["books"], monday, out, change="monday-again")
+        assert bag(final.collect()) == want
 
 
 def test_append_applies_once(spark, odd, out):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from quire import streaming
 from quire.operators import ingest
 from quire.operators import store as ops
+from quire.schema import BOOK_COLUMNS, TABLES
 from quire.sources.tables import read_table
 from tests.helpers import bag
 
@@ -131,3 +135,23 @@ def test_store_commands_in_issue_order_whatever_the_arrival(spark, landed):
     want = ops.apply_store_commands(books, commands, batches)
     assert bag(got.collect()) == bag(want.collect())
     assert spark.read.parquet(f"{out}/state/progress").count() >= 2
+
+
+def test_a_late_page_that_empties_a_batch_brings_the_starting_rows_back(spark, tmp_path):
+    # Made-up pages: the second file holds an earlier answer without volumes.
+    volume = {"id": "v1", "volumeInfo": {"title": "t", "readingModes": {"text": True}}, "saleInfo": {"country": "IN"}}
+    day = datetime.datetime(2026, 1, 5)
+    for hours, items in ((5, [volume]), (1, [])):
+        row = (1, "k", 0, 200, json.dumps({"items": items}), day + datetime.timedelta(hours=hours))
+        spark.createDataFrame([row], TABLES["result_pages"]).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/in/result_pages")
+        time.sleep(1.1)
+    books = spark.createDataFrame([("old", "k", *[None] * (len(BOOK_COLUMNS) - 2))], TABLES["books"])
+    requests = spark.createDataFrame([(1, "k", 5.0, day)], TABLES["harvest_requests"])
+    store = streaming.pages_to_store(spark, f"{tmp_path}/in", books, requests, f"{tmp_path}/out", files_per_trigger=1)
+    assert [r["book_id"] for r in store.collect()] == ["old"]
+
+
+def test_an_empty_stream_gives_no_rows(spark, tmp_path):
+    spark.createDataFrame([], TABLES["result_pages"]).write.parquet(f"{tmp_path}/in/result_pages")
+    assert streaming.page_status_hourly(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect() == []
