@@ -1,27 +1,22 @@
 """The books store on Parquet, and restartable changes to it.
 
-Layout: a Parquet dataset partitioned by ``bucket``, a hash of the collection
-key (the search key trimmed of outer white space) modulo a fixed bucket
-count.  All spellings of one term (``'fiction'``, ``' fiction'``) land in the
-same bucket, so replacing or deleting a collection rewrites only the buckets
-it touches, with Spark's dynamic partition overwrite; every other bucket is
-left alone.  The bucket count bounds the number of partition folders however
-many search terms exist, and a large collection is split over several files
-by the adaptive rebalance before writing.  A store is always used with the
-bucket count it was created with.
-
-Every bucket a change rewrites also receives one tombstone row (all columns
-NULL, ``book_id`` included), so a bucket the change empties is still
-overwritten.  ``read_store`` drops tombstones; ``book_id`` is never NULL in a
-real row.  This keeps every change a plain overwrite of the partitions it
-touches, with no file deletion by this library.
+Layout: a Parquet dataset in ``bucket=<n>`` folders, by a hash of the search key trimmed of outer white space, so
+all spellings of one term (``'fiction'``, ``' fiction'``) lie together and the number of folders does not grow
+with the number of terms.  Below it, ``part=rows`` holds a bucket as last written, and every append since
+then has a folder of its own, ``part=added-<change>``.
+
+Appended rows therefore become new files beside the old ones, which are neither read nor written.  A bucket with a
+collection that is replaced or deleted is written anew with Spark's dynamic partition overwrite; every other
+bucket is left alone.  Every folder with old rows of such a bucket gets one tombstone row (all columns NULL,
+``book_id`` included), so it is overwritten even when nothing is left for it.  ``read_store`` drops
+tombstones; ``book_id`` is never NULL in a real row.  This library deletes no files itself.
 
 A change is applied in three committed steps, so a job stopped at any point
 can be re-run with the same result:
 
-1. the new content of every touched bucket, with its tombstone, is written to
-   a staging folder named after the change (skipped when already complete);
-2. the touched partitions are overwritten from the staging folder;
+1. all rows to write, with their folders, go to a staging folder named after the change (skipped when
+   already complete);
+2. those folders are overwritten from the staging folder;
 3. the change id is appended to the progress table; changes already listed
    there are skipped on the next run.
 """
@@ -36,16 +31,18 @@ from quire.operators.store import apply_changes, collection_key
 from quire.schema import BOOK_COLUMNS, BOOK_FIELDS, BOOKS_SCHEMA
 from quire.sources.tables import path_exists
 
-BUCKET = "bucket"
-# Default number of buckets of a store; choose about one per gigabyte of books.
-DEFAULT_BUCKETS = 64
-STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
+BUCKET, PART = "bucket", "part"
+# The part that holds a bucket as last written; appends have parts of their own.
+ROWS = "rows"
+BUCKETS = 64
+STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [
+    T.StructField(BUCKET, T.IntegerType()), T.StructField(PART, T.StringType())])
 _PROGRESS = T.StructType([T.StructField("change_id", T.StringType())])
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
+def bucket_of(key: Column) -> Column:
     """The store bucket of a collection key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -62,44 +59,28 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return _stored_rows(spark, path).select(*BOOK_COLUMNS)
 
 
-def _partitioned(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows with their bucket, rebalanced for writing.
+def _write(rows: DataFrame, path: str, **options: str) -> None:
+    """Overwrite store folders with ``rows`` (25 columns, bucket and part).
 
-    The rebalance keeps a bucket's rows together where they fit one output
+    The rebalance keeps a folder's rows together where they fit one output
     partition and lets adaptive execution split a large bucket, so neither
     many tiny files nor one oversized task come out of a write.
     """
-    return rows.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET)).hint(
-        "rebalance", BUCKET
-    )
+    rows.hint("rebalance", BUCKET, PART).write.mode("overwrite").options(**options).partitionBy(
+        BUCKET, PART).parquet(path)
 
 
-def create_store(spark: SparkSession, books: DataFrame, path: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+def create_store(spark: SparkSession, books: DataFrame, path: str) -> None:
     """Write ``books`` as a new store at ``path``, unless a complete store is already there."""
     if is_complete(spark, path):
         return
-    _partitioned(books, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
-
-def tombstones(spark: SparkSession, bucket_ids: list[int], buckets: int) -> DataFrame:
-    """One all-NULL row per listed bucket, so a rewrite of that bucket is never empty."""
-    listed = spark.range(buckets).where(F.col("id").isin(bucket_ids))
-    return listed.select(
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS],
-        F.col("id").cast("int").alias(BUCKET),
-    )
+    _write(books.select(*BOOK_COLUMNS, bucket_of(collection_key()).alias(BUCKET), F.lit(ROWS).alias(PART)), path)
 
 
-def overwrite_buckets(staged: DataFrame, path: str) -> None:
-    """Replace the store partitions of every bucket present in ``staged`` (25 columns and bucket)."""
-    (
-        staged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _tombstones(stored: DataFrame) -> DataFrame:
+    """One all-NULL row for every folder that ``stored`` rows come from."""
+    folders = stored.select(BUCKET, PART).distinct()
+    return folders.select(*[F.lit(None).cast(dtype).alias(name) for name, dtype in BOOK_FIELDS], BUCKET, PART)
 
 
 def is_applied(spark: SparkSession, state_path: str, change_id: str) -> bool:
@@ -118,30 +99,25 @@ def apply_change(
     change_id: str,
     removals: DataFrame,
     additions: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> bool:
     """Apply one change set to the store exactly once; returns whether it was applied now.
 
     ``removals`` (``key``, ``_pos``) and ``additions`` (25 columns, ``_pos``)
-    follow ``quire.operators.store.command_changes``.  The new content of the
-    touched buckets is computed from their current rows (the bucket filter
-    prunes every other partition), staged together with one tombstone per
-    touched bucket, and then written over them.  The touched-bucket list has at
-    most ``buckets`` entries, so it is brought to the driver as a partition filter.
+    follow ``quire.operators.store.command_changes``.  Buckets with a removal are read, changed and
+    written anew; rows added to any other bucket are written beside what it has, unread.
     """
     if is_applied(spark, state_path, change_id):
         return False
     stage = f"{state_path}/stage-{change_id}"
     if not is_complete(spark, stage):
-        keys = removals.select("key").unionByName(additions.select(collection_key().alias("key")))
-        touched = keys.select(bucket_of(F.col("key"), buckets).alias(BUCKET)).distinct()
-        # At most ``buckets`` small integers: a bounded list that prunes partitions statically.
-        touched_ids = [row[BUCKET] for row in touched.collect()]
-        current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(touched_ids))
+        # At most BUCKETS small integers: a bounded list that leaves out folders before they are read.
+        rewritten = [row[0] for row in removals.select(bucket_of(F.col("key"))).distinct().collect()]
+        current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(rewritten))
         content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
-        rows = content.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET))
-        rows.unionByName(tombstones(spark, touched_ids, buckets)).write.mode("overwrite").parquet(stage)
-    overwrite_buckets(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path)
+        part = F.when(F.col(BUCKET).isin(rewritten), ROWS).otherwise(f"added-{change_id}")
+        rows = content.select(*BOOK_COLUMNS, bucket_of(collection_key()).alias(BUCKET)).withColumn(PART, part)
+        rows.unionByName(_tombstones(current)).write.mode("overwrite").parquet(stage)
+    _write(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path, partitionOverwriteMode="dynamic")
     marker = spark.range(1).select(F.lit(change_id).cast("string").alias("change_id"))
     marker.write.mode("append").parquet(f"{state_path}/progress")
     return True

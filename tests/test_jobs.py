@@ -135,3 +135,33 @@ def test_dashboard_writes_every_answer(spark, odd, out):
         written = spark.read.parquet(f"{out}/{fn.__name__}")
         assert bag(written.collect()) == bag(fn(odd["books"]).collect())
         assert summary[fn.__name__] == written.count()
+
+
+def _files(spark, path: str) -> dict[str, set[str]]:
+    """The store's data files by the search key that they hold."""
+    rows = spark.read.parquet(path).where("book_id IS NOT NULL").select("search_key", F.input_file_name().alias("file"))
+    found: dict[str, set[str]] = {}
+    for row in rows.distinct().collect():
+        found.setdefault(row["search_key"], set()).add(row["file"])
+    return found
+
+
+def test_changes_write_only_what_they_change(spark, out):
+    # Made-up store of three collections and a batch for two of them.
+    def rows(table, pairs, *more):
+        return spark.createDataFrame([(*more, *pair, *[None] * (len(BOOK_COLUMNS) - 2)) for pair in pairs], table)
+
+    start = rows(TABLES["books"], [("a1", "a"), ("b1", "b"), ("c1", "c")])
+    day = datetime.datetime(2026, 1, 5)
+    only_a = rows(TABLES["book_batches"], [("a2", "a")], 1, 0, day)
+    batch = only_a.unionByName(rows(TABLES["book_batches"], [("b2", "b")], 2, 0, day))
+    path = f"{out}/store"
+    create_store(spark, start, path)
+    before = _files(spark, path)
+    assert store_jobs.append_job(spark, start, batch, out).count() == 5
+    appended = _files(spark, path)
+    assert all(before[k] <= appended[k] for k in "abc") and appended["c"] == before["c"]
+    replaced = store_jobs.replace_job(spark, start, only_a, out)
+    assert sorted(r["book_id"] for r in replaced.collect()) == ["a2", "b1", "b2", "c1"]
+    after = _files(spark, path)
+    assert (after["b"], after["c"]) == (appended["b"], appended["c"]) and not after["a"] & appended["a"]
