@@ -34,15 +34,16 @@ from quire.sources.tables import path_exists
 BUCKET, PART = "bucket", "part"
 # The part that holds a bucket as last written; appends have parts of their own.
 ROWS = "rows"
-BUCKETS = 64
+# Default number of buckets of a store; choose about one per gigabyte of books.
+DEFAULT_BUCKETS = 64
 STORE_SCHEMA = T.StructType(list(BOOKS_SCHEMA.fields) + [
     T.StructField(BUCKET, T.IntegerType()), T.StructField(PART, T.StringType())])
 _PROGRESS = T.StructType([T.StructField("change_id", T.StringType())])
 
 
-def bucket_of(key: Column) -> Column:
+def bucket_of(key: Column, buckets: int) -> Column:
     """The store bucket of a collection key."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -70,11 +71,12 @@ def _write(rows: DataFrame, path: str, **options: str) -> None:
         BUCKET, PART).parquet(path)
 
 
-def create_store(spark: SparkSession, books: DataFrame, path: str) -> None:
+def create_store(spark: SparkSession, books: DataFrame, path: str,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``books`` as a new store at ``path``, unless a complete store is already there."""
     if is_complete(spark, path):
         return
-    _write(books.select(*BOOK_COLUMNS, bucket_of(collection_key()).alias(BUCKET), F.lit(ROWS).alias(PART)), path)
+    _write(books.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET), F.lit(ROWS).alias(PART)), path)
 
 
 def _tombstones(stored: DataFrame) -> DataFrame:
@@ -99,6 +101,7 @@ def apply_change(
     change_id: str,
     removals: DataFrame,
     additions: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> bool:
     """Apply one change set to the store exactly once; returns whether it was applied now.
 
@@ -110,12 +113,12 @@ def apply_change(
         return False
     stage = f"{state_path}/stage-{change_id}"
     if not is_complete(spark, stage):
-        # At most BUCKETS small integers: a bounded list that leaves out folders before they are read.
-        rewritten = [row[0] for row in removals.select(bucket_of(F.col("key"))).distinct().collect()]
+        # At most ``buckets`` small integers: a bounded list that leaves out folders before they are read.
+        rewritten = [row[0] for row in removals.select(bucket_of(F.col("key"), buckets)).distinct().collect()]
         current = _stored_rows(spark, store_path).where(F.col(BUCKET).isin(rewritten))
         content = apply_changes(current.select(*BOOK_COLUMNS), removals, additions)
         part = F.when(F.col(BUCKET).isin(rewritten), ROWS).otherwise(f"added-{change_id}")
-        rows = content.select(*BOOK_COLUMNS, bucket_of(collection_key()).alias(BUCKET)).withColumn(PART, part)
+        rows = content.select(*BOOK_COLUMNS, bucket_of(collection_key(), buckets).alias(BUCKET)).withColumn(PART, part)
         rows.unionByName(_tombstones(current)).write.mode("overwrite").parquet(stage)
     _write(spark.read.schema(STORE_SCHEMA).parquet(stage), store_path, partitionOverwriteMode="dynamic")
     marker = spark.range(1).select(F.lit(change_id).cast("string").alias("change_id"))
