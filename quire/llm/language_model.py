@@ -1,17 +1,20 @@
-"""Language-model scores from a log-frequency Bloom filter.
+"""Language-model scores from log-frequency Bloom filters.
 
-The model mixes the frequencies of the corpus's most frequent words with an n-gram model of the letters
+The model mixes the frequencies of all words of the corpus with an n-gram model of the letters
 within words, which also gives a sensible probability to words that the corpus never had.  Both are counted
-over the whole corpus.  The counts are stored in a Bloom filter of a fixed size: an n-gram seen c times is entered once for every level up to ``log(c)``, and a
+over the whole corpus.  The counts
+are stored in Bloom filters: an n-gram seen c times is entered once for every level up to ``log(c)``, and a
 reader finds the level by asking for level 1, 2, 3, ... until an answer is no.  False answers can
 only raise a level, and each further level makes them rarer.
 
 As in the plain score below, any word that training never had gets the share of one occurrence, so scores
 compare texts over one vocabulary; they do not sum to one over all conceivable words.
 
-The filter is built by the tasks in segments and broadcast; its size is a parameter and does not depend
-on the corpus.  Each order's probability is smoothed with the next lower one:
-``(c(context, letter) + K * lower) / (c(context) + K)``.
+Letter n-grams are few, so one filter of a fixed size is broadcast.  Word n-grams grow with the corpus.
+Their filter is split into blocks by the n-gram's hash, each sized by the counts that it holds; no
+machine needs more than one block at a time.  Texts are read in groups: a group sends its distinct n-grams
+to their blocks and gets the levels back.  Each order's probability is smoothed with the next lower one:
+``(c(context, next) + K * lower) / (c(context) + K)``.
 
 Beside it stands the plain word-frequency score, with exact counts.  The most frequent words, whose number
 is bounded, are broadcast; the occurrences of all others are joined with the word table.
@@ -23,12 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.tables import stored
-from quire.llm.words import mix, ranges, slices, split_words
+from quire.llm.words import mix, ranges, slices, split_words, window_hashes
 
 ORDER = 6
 # Levels per doubling of a count, and membership probes per level.
@@ -41,6 +43,13 @@ SMOOTHING = 4.0
 LETTER_SHARE = 0.2
 # Words whose exact counts are broadcast (16 bytes each).
 HEAD_WORDS = 1 << 20
+# Longest word n-gram, and the weight of the next lower order beside its counts.
+WORD_ORDER = 1
+WORD_SMOOTHING = 4.0
+# Text bytes for one group of texts and for one block of the word filter; filter bits for each level entered.
+GROUP_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+BITS_PER_LEVEL = 16
 
 _START, _END = 32, 10
 # The end of a text counts as one more token; as letters it is the empty word.
@@ -49,18 +58,22 @@ _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
 
-def _distinct_words(part: pa.RecordBatch):
+def _tokens(texts: pa.Array):
+    """The words of a batch, all tokens (each text's words and its end) and each token's text."""
+    words = split_words(texts, fold_case=True)
+    tokens = np.insert(words.hashes, words.offsets[1:], END_OF_TEXT)
+    return words, tokens, np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
+
+
+def _distinct_words(part: pa.RecordBatch | pa.Table):
     """Distinct tokens of a batch: hashes, counts, their letters, and each token's place and text.
 
     Letters come as one array with a start mark before and an end mark after every word.
     """
-    words = split_words(part.column("text"), fold_case=True)
-    n = part.num_rows
-    tokens = np.append(words.hashes, np.full(n, END_OF_TEXT, np.uint64))
-    texts = np.append(words.texts(), np.arange(n))
+    words, tokens, texts = _tokens(part.column("text"))
     hashes, first, place, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
-    starts = np.append(words.starts, np.zeros(n, np.int64))[first]
-    lengths = np.append(words.ends - words.starts, np.zeros(n, np.int64))[first]
+    starts = np.insert(words.starts, words.offsets[1:], 0)[first]
+    lengths = np.insert(words.ends - words.starts, words.offsets[1:], 0)[first]
     begins = np.append(0, np.cumsum(lengths + 2))
     letters = np.full(begins[-1], _END, np.uint64)
     letters[begins[:-1]] = _START
@@ -157,8 +170,8 @@ def build_filter(grams: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     return out
 
 
-def filter_counts(filter_bytes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The quantised count of every n-gram, found by asking for one level after the other."""
+def _filter_levels(filter_bytes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The level of every n-gram, found by asking for one after the other; 0 for an unknown one."""
     levels = np.zeros(len(codes), np.int64)
     active, level = np.arange(len(codes)), 0
     while len(active):
@@ -167,10 +180,20 @@ def filter_counts(filter_bytes: np.ndarray, codes: np.ndarray) -> np.ndarray:
             at = _bit_positions(codes[active], level, probe, len(filter_bytes) * 8)
             active = active[(filter_bytes[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0]
         levels[active] = level
+    return levels
+
+
+def _middle_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that each level stands for."""
     middle = 2.0 ** ((levels - 0.5) / LEVELS_PER_DOUBLING)
     return np.where(levels == 0, 0.0, np.where(levels == 1, 1.0, middle))
 
 
+def filter_counts(filter_bytes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The quantised count of every n-gram."""
+    return _middle_counts(_filter_levels(filter_bytes, codes))
+
+
 def word_scores(filter_bytes: np.ndarray, letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """log10 probability of every word, letter by letter, including its end mark."""
     depths = _depths(begins)
@@ -194,35 +217,114 @@ def word_scores(filter_bytes: np.ndarray, letters: np.ndarray, begins: np.ndarra
     return np.add.reduceat(logs, begins[:-1])
 
 
+def _word_grams(tokens: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all word n-grams, shortest first, and for each order the tokens at which they end."""
+    first = np.flatnonzero(np.diff(texts, prepend=-1))
+    depths = np.arange(len(tokens)) - first[texts]
+    ends = [np.flatnonzero(depths >= order) for order in range(WORD_ORDER)]
+    return np.concatenate([window_hashes(tokens, k + 1)[at - k] if len(at) else tokens[:0]
+                           for k, at in enumerate(ends)]), ends
+
+
+def _sorted_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal codes together, upper bits rising, and the start of every run of equal ones."""
+    if len(codes) <= 1 << 24:
+        # Sorting numbers that end in their own position is much faster than an argsort.
+        low = np.uint64((1 << 24) - 1)
+        order = (np.sort(codes & ~low | np.arange(len(codes), dtype=np.uint64)) & low).astype(np.int64)
+    else:
+        order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
+def _in_order(group: pa.Table) -> pa.Table:
+    """The rows of a group in an order that does not depend on how they arrived."""
+    return group.sort_by("key").combine_chunks()
+
+
+def _ask(blocks: int):
+    """The distinct word n-grams of a group of texts and their counts in training texts, block by block."""
+    def run(group: pa.Table) -> pa.Table:
+        group = _in_order(group)
+        _, tokens, texts = _tokens(group["text"])
+        codes, ends = _word_grams(tokens, texts)
+        trained = group["trained"].fill_null(False).to_numpy()[texts]
+        order, starts = _sorted_runs(codes)
+        counts = np.add.reduceat(np.concatenate([trained[at] for at in ends])[order].astype(np.uint32), starts)
+        codes = codes[order[starts]]
+        block = ((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(block, prepend=-1))
+        # Within a block the lower half of the hash tells n-grams apart far better than the filter does.
+        packed = [pa.array([x.tobytes() for x in np.split(values.astype(np.uint32), cuts[1:])], pa.binary())
+                  for values in (codes & np.uint64(0xFFFFFFFF), counts)]
+        part = pa.array(np.full(len(cuts), group["part"][0].as_py()), pa.int64())
+        return pa.table([part, pa.array(block[cuts]), *packed], names=["part", "block", "codes", "counts"])
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Build one block of the word filter from the counts of all groups, and read every group's levels from it."""
+    codes, counts = (np.frombuffer(b"".join(asked[k].to_pylist()), np.uint32).astype(np.uint64)
+                     for k in ("codes", "counts"))
+    pairs = np.sort(codes << np.uint64(32) | counts)
+    known = pairs >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, known[1:] != known[:-1]))
+    totals = np.add.reduceat(pairs & np.uint64(0xFFFFFFFF), starts)
+    known, totals = known[starts][totals > 0], totals[totals > 0]
+    levels = _levels(totals)
+    bits = 1 << max(10, int(levels.sum() * BITS_PER_LEVEL - 1).bit_length())
+    filled = np.zeros(bits, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for probe in range(PROBES):
+            filled[_bit_positions(known[levels >= level], level, probe, bits)] = True
+    found = _filter_levels(np.packbits(filled), codes).astype(np.uint8)
+    cuts = np.cumsum([len(x) // 4 for x in asked["codes"].to_pylist()])[:-1]
+    return pa.table([asked["part"], asked["block"], pa.array([x.tobytes() for x in np.split(found, cuts)], pa.binary())],
+                    names=["part", "block", "levels"])
+
+
 def _score(shared, total: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(group: pa.Table, answers: pa.Table) -> pa.Table:
         head, head_counts, filter_bytes = shared.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for part in slices(batch):
-                n = part.num_rows
-                hashes, _, letters, begins, place, texts = _distinct_words(part)
-                in_head, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
-                if len(head):
-                    at = np.minimum(np.searchsorted(head, hashes), len(head) - 1)
-                    in_head = head[at] == hashes
-                    base[in_head] = np.log10(head_counts[at[in_head]] + 1.0)
-                letters_chance = 10.0 ** np.maximum(word_scores(filter_bytes, letters, begins), -300)
-                word_chance = (filter_counts(filter_bytes, hashes) + 1) / total
-                chance = (1 - LETTER_SHARE) * word_chance + LETTER_SHARE * letters_chance
-                sums = [np.bincount(texts, weights[place], n) for weights in (
-                    np.ones(len(hashes)), in_head.astype(float), base, np.log10(chance))]
-                rest = np.flatnonzero(~in_head[place])
-                rest = rest[np.argsort(texts[rest], kind="stable")]
-                offsets = np.append(0, np.cumsum(np.bincount(texts[rest], minlength=n)))
-                others = pa.ListArray.from_arrays(
-                    pa.array(offsets.astype(np.int32)), pa.array(hashes[place[rest]].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + n)), part.column("doc_id"), part.column("trained"),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]),
-                     pa.array(sums[3]), others],
-                    names=["row", "doc_id", "trained", "n_tokens", "n_head", "head_log", "score", "others"])
-                row += n
+        group = _in_order(group)
+        n = group.num_rows
+        hashes, _, letters, begins, place, texts = _distinct_words(group)
+        in_head, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
+        if len(head):
+            at = np.minimum(np.searchsorted(head, hashes), len(head) - 1)
+            in_head = head[at] == hashes
+            base[in_head] = np.log10(head_counts[at[in_head]] + 1.0)
+
+        codes, ends = _word_grams(hashes[place], texts)
+        order, starts = _sorted_runs(codes)
+        levels = np.frombuffer(b"".join(answers.sort_by("block")["levels"].to_pylist()), np.uint8)
+        seen = np.empty(len(codes))
+        seen[order] = np.repeat(_middle_counts(levels.astype(np.int64)), np.diff(np.append(starts, len(codes))))
+        seen = np.split(seen, np.cumsum([len(at) for at in ends])[:-1])
+        letters_chance = 10.0 ** np.maximum(word_scores(filter_bytes, letters, begins), -300)
+        chance = (1 - LETTER_SHARE) * (seen[0] + 1) / total + LETTER_SHARE * letters_chance[place]
+        context = seen[0]
+        for at, count in zip(ends[1:], seen[1:]):
+            before = context[at - 1]
+            chance[at] = (np.minimum(count, before) + WORD_SMOOTHING * chance[at]) / (before + WORD_SMOOTHING)
+            # The n-grams just read are the contexts of the next order.
+            context = np.zeros(len(place))
+            context[at] = count
+
+        sums = [np.bincount(texts, weights, n) for weights in (
+            np.ones(len(place)), in_head[place].astype(float), base[place], np.log10(chance))]
+        rest = np.flatnonzero(~in_head[place])
+        offsets = np.append(0, np.cumsum(np.bincount(texts[rest], minlength=n)))
+        others = pa.ListArray.from_arrays(
+            pa.array(offsets.astype(np.int32)), pa.array(hashes[place[rest]].view(np.int64)))
+        row = (group["part"][0].as_py() << 32) + np.arange(n)
+        return pa.table(
+            [pa.array(row), group["doc_id"], group["trained"],
+             pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]),
+             pa.array(sums[3]), others],
+            names=["row", "doc_id", "trained", "n_tokens", "n_head", "head_log", "score", "others"])
 
     return run
 
@@ -235,7 +337,7 @@ def language_model_scores(documents: DataFrame, trained: Column, head_words: int
     ``n_tokens`` (words and one end of text), ``n_known`` (tokens that training had), ``train_tokens``,
     ``base_score`` (log10 probability by exact word frequencies, each count raised by one) and ``score``
     (log10 probability by the model).  A NULL text is an empty one: only its end counts.
-    ``head_words`` bounds the exact counts that are broadcast, ``filter_bits`` the model.
+    ``head_words`` bounds the exact counts that are broadcast, ``filter_bits`` the letter model.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", trained.alias("trained"))
@@ -258,9 +360,15 @@ def language_model_scores(documents: DataFrame, trained: Column, head_words: int
     head = vocabulary.where(F.col("n") >= least).toArrow()
     codes, numbers = head["code"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(codes)
-    entries = grams.unionByName(vocabulary.where(F.col("n") >= least))
-    shared = spark.sparkContext.broadcast((codes[order], numbers[order], build_filter(entries, filter_bits)))
-    scored = stored(rows.mapInArrow(
+    shared = spark.sparkContext.broadcast((codes[order], numbers[order], build_filter(grams, filter_bits)))
+
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = rows.withColumn("key", F.xxhash64("doc_id", "text")).withColumn(
+        "part", F.pmod("key", F.lit(size // GROUP_BYTES + 1))).groupBy("part")
+    answers = groups.applyInArrow(
+        _ask(size // BLOCK_BYTES + 1), "part long, block long, codes binary, counts binary"
+    ).groupBy("block").applyInArrow(_answer, "part long, block long, levels binary")
+    scored = stored(groups.cogroup(answers.groupBy("part")).applyInArrow(
         _score(shared, float(n_tokens + n_words + 1)),
         "row long, doc_id long, trained boolean, n_tokens long, n_head long, head_log double, score double, "
         "others array<long>"), "scores")

@@ -154,6 +154,12 @@ def test_language_model_base_score_is_exact(documents, texts, head_words):
     assert found[9]["score"] / found[9]["n_tokens"] < found[10]["score"] / found[10]["n_tokens"]
 
 
+def test_language_model_score_does_not_depend_on_the_broadcast(documents):
+    scores = [{i: r["score"] for i, r in _by_id(language_model_scores(
+        documents, F.col("doc_id") % 3 > 0, head_words, 1 << 23)).items()} for head_words in (0, 1 << 20)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_host_rules(documents, texts):
     found = _by_id(host_rules(documents))
     for i, r in found.items():
