@@ -1,8 +1,8 @@
 """Language-model scores from log-frequency Bloom filters.
 
-The model mixes the frequencies of all words of the corpus with an n-gram model of the letters
-within words, which also gives a sensible probability to words that the corpus never had.  Both are counted
-over the whole corpus.  The counts
+The model takes every word in the context of the two words before it.  It backs off from triples to pairs
+of words, to single words, and to an n-gram model of the letters within words, which also gives a sensible
+probability to words that the corpus never had.  All of them are counted over the whole corpus.  The counts
 are stored in Bloom filters: an n-gram seen c times is entered once for every level up to ``log(c)``, and a
 reader finds the level by asking for level 1, 2, 3, ... until an answer is no.  False answers can
 only raise a level, and each further level makes them rarer.
@@ -44,7 +44,7 @@ LETTER_SHARE = 0.2
 # Words whose exact counts are broadcast (16 bytes each).
 HEAD_WORDS = 1 << 20
 # Longest word n-gram, and the weight of the next lower order beside its counts.
-WORD_ORDER = 1
+WORD_ORDER = 3
 WORD_SMOOTHING = 4.0
 # Text bytes for one group of texts and for one block of the word filter; filter bits for each level entered.
 GROUP_BYTES = 4 << 20

@@ -154,6 +154,18 @@ def test_language_model_base_score_is_exact(documents, texts, head_words):
     assert found[9]["score"] / found[9]["n_tokens"] < found[10]["score"] / found[10]["n_tokens"]
 
 
+def test_language_model_knows_word_order(spark):
+    # Made-up texts: the first held-out one has word triples of the training texts, the second the same words shuffled.
+    rng = random.Random(3)
+    line = [f"w{k}" for k in range(60)]
+    shuffled = rng.sample(line, 60)
+    rows = [(i, " ".join(line)) for i in range(1, 9)] + [(-1, " ".join(line)), (-2, " ".join(shuffled))]
+    found = _by_id(language_model_scores(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0, filter_bits=1 << 23))
+    assert found[-1]["base_score"] == pytest.approx(found[-2]["base_score"])
+    assert found[-1]["score"] > found[-2]["score"] + 20
+
+
 def test_language_model_score_does_not_depend_on_the_broadcast(documents):
     scores = [{i: r["score"] for i, r in _by_id(language_model_scores(
         documents, F.col("doc_id") % 3 > 0, head_words, 1 << 23)).items()} for head_words in (0, 1 << 20)]
