@@ -53,10 +53,11 @@ def text_figures(texts: pa.Array) -> dict[str, np.ndarray]:
     in_word[words.ends] -= 1
     in_word = np.cumsum(in_word[:-1], dtype=np.int8) > 0
 
-    # Lines end at a newline or with the text; only lines with a word count.
-    ends = np.union1d(np.flatnonzero(data == 10), bounds[1:])
-    starts = np.append(0, ends)[:-1]
-    starts = starts + (data[np.minimum(starts, len(data) - 1)] == 10 if len(data) else 0) * ~np.isin(starts, bounds)
+    # Lines start with the text or after a newline, and end before the next one; only lines with a word count.
+    starts = np.union1d(bounds[:-1], np.flatnonzero(data == 10) + 1)
+    starts = starts[starts < len(data)]
+    ends = np.append(starts, len(data))[1:]
+    ends = ends - (data[ends - 1] == 10)
     starts, ends = starts[starts < ends], ends[starts < ends]
     has_word = np.append(0, np.cumsum(in_word))
     full = has_word[ends] > has_word[starts]

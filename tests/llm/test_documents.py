@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quire.llm.decontamination import benchmark_overlap
-from quire.llm.host_rules import host_rules
+from quire.llm.host_rules import host_rules, text_figures
 from quire.llm.language_id import identify_languages
 from quire.llm.language_model import language_model_scores
 from quire.llm.near_duplicates import near_duplicates
@@ -186,6 +187,13 @@ def test_host_rules(documents, texts):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_repeated_lines_after_a_first_newline():
+    texts = pa.array(["\nfoo\nfoo", "foo\n", "", "\nfoo\nfoo", None, "\n"])
+    figures = text_figures(texts)
+    assert figures["n_lines"].tolist() == [2, 1, 0, 2, 0, 0]
+    assert figures["n_dup_lines"].tolist() == [1, 0, 0, 1, 0, 0]
+
+
 def test_a_bad_host_loses_its_good_documents(spark):
     # Made-up hosts: one with mostly short pages, one with prose, one with a single short page.
     good = " ".join(f"w{k}" for k in range(60))
