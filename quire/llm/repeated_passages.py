@@ -1,11 +1,8 @@
-"""Repeated passages by relative Lempel-Ziv parsing against an indexed reference.
+"""Repeated passages by exact look-up of all phrases.
 
-The reference is every document of the table.  Its index holds each phrase of ``window`` consecutive
-words with the earliest document that has it, split into blocks by the phrase's hash, so a phrase is
-looked up in the one block that can hold it.  With the answers, each document is parsed greedily: from a
-phrase found in an earlier document the factor runs on as long as the following phrases are found too.
-Phrases that start inside the end of one factor and run past it are looked up as well, so a
-match that the greedy parse cuts in two is not lost.  The factors are the document's repeated passages.
+Each phrase of ``window`` consecutive words is hashed and looked up among the phrases of all documents, which
+are split into blocks by hash.  A word is repeated if it lies in a phrase that an earlier document has.
+Neighbouring phrases may come from different documents; sources and positions of the matches are not kept.
 
 Three steps do this on Spark:
 
@@ -13,7 +10,7 @@ Three steps do this on Spark:
    copy of a phrase goes on; the others are already known to be repeats.  A passage that a
    third of all documents share therefore shrinks before the shuffle.
 2. ``_look_up`` finds, block by block, which phrases an earlier document has.
-3. ``_parse`` brings the answers to the texts and cuts the factors out.
+3. ``_parse`` brings the answers to the texts and cuts the repeated words out.
 """
 
 from __future__ import annotations
@@ -185,8 +182,6 @@ def _parse(window: int, blocks: int):
                     same = (known[place] == ids) & (key[at] == wanted) & (counts[at] == np.diff(runs))
                     own = positions[ranges(runs[:-1][same], np.diff(runs)[same])]
                     found[own] = flags[ranges(starts[at[same]], counts[at[same]])]
-                # A run of found phrases is one greedy factor; a run that starts inside the factor
-                # before it is the match across that boundary.
                 removed = covered(found, window)
                 per_text = np.append(0, np.cumsum(removed))[words.offsets]
                 n_words = np.diff(words.offsets)
