@@ -45,7 +45,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has; drop what becomes empty by it."""
+    """Cut passages of 50 words or more that an earlier document has; drop what becomes empty by it.
+
+    Rows without a doc_id are neither earlier nor later than others and stay as they are.
+    """
     found = repeated_passages.repeated_passages(docs, PASSAGE_WORDS, tuple(docs.columns))
     changed = F.col("n_removed") > 0
     columns = {c: F.col("carried").getField(c) for c in docs.columns}
@@ -53,8 +56,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     if "n_chars" in columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
-    return found.where(~changed | (F.col("n_removed") < F.col("n_words"))).select(
+    cut = found.where(~changed | (F.col("n_removed") < F.col("n_words"))).select(
         *[value.alias(name) for name, value in columns.items()])
+    return cut.unionByName(docs.where(F.col("doc_id").cast("long").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

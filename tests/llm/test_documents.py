@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from quire.llm.decontamination import benchmark_overlap
 from quire.llm.host_rules import host_rules, text_figures
 from quire.llm.language_id import identify_languages
@@ -113,6 +114,18 @@ def test_repeated_passages(documents, texts):
     assert found[8]["kept_text"] == texts[8]
 
 
+def test_cutting_passages_keeps_rows_without_an_id(spark):
+    # Made-up texts: a passage of 60 words, alone and with more words after it.
+    passage = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame(
+        [(1, passage, 1), (2, passage, 2), (3, passage + " end", 3), (None, passage, 4), (None, None, 5)],
+        "doc_id long, text string, n_chars int")
+    found = cut_repeated_passages(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {tuple(r) for r in found.collect()} == {
+        (1, passage, 1), (3, "end", 3), (None, passage, 4), (None, None, 5)}
+
+
 def test_benchmark_overlap(spark, documents, texts):
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = {"a": texts[10], "b": (texts[80] or "").upper(), "c": "ONE", "d": None, "e": " .,", "f": texts[20][:30], "g": texts[10]}
