@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     host_rules,
     language_id,
@@ -21,6 +22,8 @@ from quire.llm import (
     near_duplicates,
     quality_ranking,
     repeated_passages,
+    source_divergence,
+    source_mix,
     token_files,
     toxicity,
 )
@@ -112,3 +115,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_ranking.rank_quality(
         _table(spark, folder, "documents"), _table(spark, folder, "labels"), ~in_fold("doc_id", 5, 0))
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "score", F.col("good").alias("predicted"))
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their terms, and the terms that each one favours."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources have target weights."""
+    return source_mix.mix_sources(_table(spark, folder, "documents"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(_table(spark, folder, "documents"))
