@@ -31,7 +31,8 @@ TOP_PHRASES = 2000
 CONTAINED_PERCENT = 80
 LONGEST = 4
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
-SLICE_BYTES = 8 << 20
+# Texts of one slice, whose words are held with their hashes and windows.
+SLICE_BYTES = 2 << 20
 # The bitmap has at least 32 bits for each frequent pair, but never more than 64 MB.
 MAX_BITMAP_BITS = 1 << 29
 
