@@ -6,10 +6,10 @@ the longest window is counted, the word with the next three, padded where the pi
 sequence is the beginning of the windows that start where it starts, a ROLLUP over the four
 word columns adds its counts up.
 
-Most long windows are seen once and are no use, since phrases must be frequent.  So pairs of neighbouring words are
-counted by their hash first, and windows end before a pair that is too rare for any phrase.  The
-frequent pairs are passed on as a bitmap with one bit per hash; a bit that two pairs share keeps a
-window too long, which changes no count.
+Most long windows are seen once and are no use, since phrases must be frequent.  So pairs of neighbouring words,
+and then triples made of frequent pairs, are first counted by their hash, and a window ends where it would take in one
+that is too rare for any phrase.  The frequent hashes are passed on as bitmaps; a bit that two of them
+share keeps a window too long, which changes no count.
 """
 
 from __future__ import annotations
@@ -33,47 +33,70 @@ LONGEST = 4
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 # Texts of one slice, whose words are held with their hashes and windows.
 SLICE_BYTES = 2 << 20
-# The bitmap has at least 32 bits for each frequent pair, but never more than 64 MB.
+# A bitmap has at least 32 bits for each frequent run, but never more than 64 MB.
 MAX_BITMAP_BITS = 1 << 29
 
 _SPACES, _BREAKS = byte_set(" \t"), byte_set(".,;:!?\n\x0b\x0c\r")
 
 
-def _neighbours(found: CodedWords) -> tuple[np.ndarray, np.ndarray]:
-    """For every word but the last: a hash of it and the next word, and whether both stand in one piece."""
+def _next(values: np.ndarray, steps: int = 1) -> np.ndarray:
+    """Every word's value ``steps`` words further on; 0 behind the last."""
+    out = np.zeros_like(values)
+    out[:max(len(values) - steps, 0)] = values[steps:]
+    return out
+
+
+def _runs(found: CodedWords, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """At which words runs of 2, 3, ... words start that may be frequent, and hashes of the longest runs.
+
+    ``tables`` are the bitmaps of frequent pairs, triples and so on.  The last runs are one word longer than those of the
+    last table: all their shorter runs may be frequent.
+    """
     data, bounds = text_buffer(found.words)
-    hashes = hash_spans(data, bounds[:-1], bounds[1:])[found.codes]
-    return mix(hashes[:-1] * np.uint64(WORD_BASE) + hashes[1:]), found.pieces[:-1] == found.pieces[1:]
+    words = hash_spans(data, bounds[:-1], bounds[1:])[found.codes]
+    starts = [found.pieces == _next(found.pieces + 1) - 1]
+    hashes = mix(words * np.uint64(WORD_BASE) + _next(words))
+    for k, table in enumerate(tables, 2):
+        starts[-1] &= _holds(table, hashes)
+        starts.append(starts[-1] & _next(starts[-1]))
+        hashes = mix(hashes * np.uint64(WORD_BASE) + _next(words, k))
+    return starts, hashes
+
 
+def _frequent(texts: DataFrame, tables: list[np.ndarray], min_count: int) -> np.ndarray:
+    """The bitmap of frequent runs that are one word longer than those of the last of ``tables``."""
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, max_bytes=SLICE_BYTES):
+                starts, hashes = _runs(coded_words(part.column("text"), _SPACES, _BREAKS), shared.value)
+                values, n = np.unique(hashes[starts[-1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of neighbouring words with their number in each slice of the texts."""
-    for batch in batches:
-        for part in slices(batch, max_bytes=SLICE_BYTES):
-            pairs, together = _neighbours(coded_words(part.column("text"), _SPACES, _BREAKS))
-            values, n = np.unique(pairs[together], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["pair", "n"])
+    counts = texts.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return _bitmap(stored(counts.where(F.col("n") >= min_count).select("run"), "frequent-runs"))
 
 
-def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """A bit for every hash in ``pairs``, placed by its highest bits, in 64-bit words."""
-    size = min(MAX_BITMAP_BITS, 1 << max(16, (32 * pairs.count()).bit_length()))
-    place = F.shiftrightunsigned("pair", 65 - size.bit_length())
-    words = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """A bit for every hash in ``runs``, placed by its highest bits, in 64-bit words."""
+    size = min(MAX_BITMAP_BITS, 1 << max(16, (32 * runs.count()).bit_length()))
+    place = F.shiftrightunsigned("run", 65 - size.bit_length())
+    words = runs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
     table = np.zeros(size // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
-def _holds(table: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    place = (pairs >> np.uint64(64 - (64 * len(table)).bit_length() + 1)).astype(np.int64)
+def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes >> np.uint64(64 - (64 * len(table)).bit_length() + 1)).astype(np.int64)
     return (table[place >> 6] >> (place & 63)) & 1 == 1
 
 
-def _longest_windows(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """Every word with the words that follow it up to a break or a rare pair: ``lang``, ``w1`` to ``w4``, ``n``."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+def _longest_windows(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """Every word with the words that follow it up to a break or a rare run: ``lang``, ``w1`` to ``w4``, ``n``."""
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,16 +104,12 @@ def _longest_windows(texts: DataFrame, table: np.ndarray) -> DataFrame:
                 found = coded_words(part.column("text"), _SPACES, _BREAKS)
                 if not len(found.codes):
                     continue
-                pairs, together = _neighbours(found)
-                goes_on = np.append(together & _holds(shared.value, pairs), False)
+                starts, _ = _runs(found, shared.value)
                 langs = part.column("lang").dictionary_encode()
-                padding, reached = len(found.words), np.ones(len(found.codes), bool)
                 columns = {"lang": langs.indices.to_numpy(zero_copy_only=False)[found.texts]}
                 for k, name in enumerate(COLUMNS):
-                    lead = np.full(len(found.codes), padding, np.int32)
-                    lead[:len(lead) - k] = found.codes[k:]
-                    columns[name] = np.where(reached, lead, padding)
-                    reached = reached & np.append(goes_on[k:], np.zeros(min(k, len(lead)), bool))[:len(lead)]
+                    lead = _next(found.codes, k)
+                    columns[name] = np.where(starts[k - 1], lead, len(found.words)) if k else lead
                 counts = counted(columns)
                 words = pa.concat_arrays([found.words, pa.array([""], pa.large_string())]).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
@@ -114,9 +133,10 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.coalesce("text", F.lit("")).alias("text"))
-    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent = stored(pairs.where(F.col("n") >= min_count).select("pair"), "frequent-pairs")
-    windows = _longest_windows(texts, _bitmap(frequent)).groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
+    tables = []
+    while len(tables) < LONGEST - 2:
+        tables.append(_frequent(texts, tables, min_count))
+    windows = _longest_windows(texts, tables).groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
 
     # In a rolled-up row the words left out are NULL, while padding is ''.
     last = F.coalesce(*reversed(COLUMNS))
