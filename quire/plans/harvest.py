@@ -71,8 +71,8 @@ def refresh_store(spark: SparkSession, books: DataFrame, requests: DataFrame, re
                   out: str, change: str = "refresh") -> DataFrame:
     """Refresh a store from a harvest: each term's latest non-empty batch replaces its collection.
 
-    The store lives at ``out/store``, partitioned by collection, and starts as
-    a copy of ``books``; only the refreshed collections are overwritten.
+    The store lives at ``out/store`` and starts as a copy of ``books``; only rows of refreshed
+    collections are written.
     Requests apply in ``requested_at`` order, then id.  Running the job again
     gives the same store.  ``change`` names the refresh: a later harvest with a new name refreshes the same
     store again.
@@ -81,7 +81,7 @@ def refresh_store(spark: SparkSession, books: DataFrame, requests: DataFrame, re
     create_store(spark, books, f"{out}/store")
     ordered = batches.join(requests.select("request_id", "requested_at"), "request_id")
     removals, additions = replace_change(ordered, F.struct("requested_at", "request_id"))
-    apply_change(spark, f"{out}/store", f"{out}/state", change, removals, additions)
+    apply_change(spark, f"{out}/store", change, removals, additions)
     return read_store(spark, f"{out}/store")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quire.operators import ingest
 from quire.operators import store as store_ops
 from quire.plans.harvest import harvest_pages
+from quire.plans.store_jobs import apply_command_log
 from quire.schema import COPY_KEYS, TABLES
 from quire.sources.store import apply_change, create_store, read_store
 from quire.sources.tables import locate_table, path_exists
@@ -159,25 +160,19 @@ def store_commands(spark: SparkSession, root: str, books: DataFrame, book_batche
                    out: str, files_per_trigger: int | None = None) -> DataFrame:
     """Apply store commands to the store as they arrive, in issue order whatever the arrival order.
 
-    Each micro-batch lands its commands (``out/commands/epoch=<id>``).  The
-    collections its commands touch (their keys and the keys of their batches'
-    rows) are then recomputed from the starting rows of those collections and
-    every command landed so far, replayed in ``(issued_at, command_id)``
-    order, and written as one store change named by the epoch.  A command that
-    arrives late therefore lands in its place in the order, and re-issued
-    commands (same id) apply once.  After the whole log has landed the store
-    equals a batch replay of it.
+    Each micro-batch lands its commands (``out/commands/epoch=<id>``) and applies those that are new to the
+    store.  Re-issued commands (same id) apply once, and a command that arrives late takes its place in the
+    order: its collections are worked out anew (see ``apply_command_log``).  After the whole log has landed
+    the store equals a batch replay of it.
     """
-    store_path, state_path, landed_path = f"{out}/store", f"{out}/state", f"{out}/commands"
+    store_path, landed_path = f"{out}/store", f"{out}/commands"
     create_store(spark, books, store_path)
     commands = stream_table(spark, root, "store_commands", files_per_trigger)
     land = _epoch_writer(landed_path)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         land(batch, epoch_id)
-        landed = spark.read.parquet(landed_path).select(*TABLES["store_commands"].fieldNames())
-        removals, additions = store_ops.replayed_change(books, batch, landed, book_batches)
-        apply_change(spark, store_path, state_path, f"epoch-{epoch_id}", removals, additions)
+        apply_command_log(spark, store_path, _written(spark, landed_path, TABLES["store_commands"]), book_batches)
 
     _run(commands.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     return read_store(spark, store_path)
@@ -195,7 +190,7 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
     non-empty batch (by ``requested_at``, then id), or its starting rows if there is none.  After the last page has
     landed, in any order, the store equals a batch refresh over all pages.
     """
-    store_path, state_path, landed_path = f"{out}/store", f"{out}/state", f"{out}/pages"
+    store_path, landed_path = f"{out}/store", f"{out}/pages"
     create_store(spark, books, store_path)
     terms = ingest.clean_requests(requests).select("request_id", "search_key", "requested_at")
     pages = stream_table(spark, root, "result_pages", files_per_trigger)
@@ -208,7 +203,7 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
         # At most LANDING_BUCKETS small integers: prunes the landed pages to the related requests.
         buckets = [r[0] for r in related.select(request_bucket()).distinct().collect()]
         landed = (
-            spark.read.parquet(landed_path)
+            _written(spark, landed_path, T.StructType([*TABLES["result_pages"], T.StructField("bucket", T.IntegerType())]))
             .where(F.col("bucket").isin(buckets))
             .select(*TABLES["result_pages"].fieldNames())
             .join(related.select("request_id"), "request_id", "left_semi")
@@ -220,7 +215,7 @@ def pages_to_store(spark: SparkSession, root: str, books: DataFrame, requests: D
         content = store_ops.replace_with_last(
             store_ops.in_collections(books, keys), ordered, F.struct("requested_at", "request_id"))
         removals, additions = store_ops.content_change(keys, content)
-        apply_change(spark, store_path, state_path, f"epoch-{epoch_id}", removals, additions)
+        apply_change(spark, store_path, f"epoch-{epoch_id}", removals, additions)
 
     _run(pages.writeStream.foreachBatch(refresh), f"{out}/checkpoint")
     return read_store(spark, store_path)

@@ -139,7 +139,7 @@ def test_dashboard_writes_every_answer(spark, odd, out):
 
 def _files(spark, path: str) -> dict[str, set[str]]:
     """The store's data files by the search key that they hold."""
-    rows = spark.read.parquet(path).where("book_id IS NOT NULL").select("search_key", F.input_file_name().alias("file"))
+    rows = spark.read.parquet(f"{path}/rows").select("search_key", F.input_file_name().alias("file"))
     found: dict[str, set[str]] = {}
     for row in rows.distinct().collect():
         found.setdefault(row["search_key"], set()).add(row["file"])
@@ -164,4 +164,4 @@ def test_changes_write_only_what_they_change(spark, out):
     replaced = store_jobs.replace_job(spark, start, only_a, out)
     assert sorted(r["book_id"] for r in replaced.collect()) == ["a2", "b1", "b2", "c1"]
     after = _files(spark, path)
-    assert (after["b"], after["c"]) == (appended["b"], appended["c"]) and not after["a"] & appended["a"]
+    assert (after["b"], after["c"]) == (appended["b"], appended["c"]) and after["a"] > appended["a"]

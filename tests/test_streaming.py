@@ -111,7 +111,7 @@ def test_streams_over_many_micro_batches(spark, landed):
     got = streaming.pages_to_store(spark, landed["root"], books, requests, out, files_per_trigger=1)
     want = ops.refresh_from_batches(books, ingest.dedupe_batch(pages, requests), requests)
     assert bag(got.collect()) == bag(want.collect())
-    assert spark.read.parquet(f"{out}/state/progress").count() >= 3
+    assert spark.read.parquet(f"{out}/store/versions").count() >= 3
 
     out = tempfile.mkdtemp(prefix="quire-stream-")
     hourly = streaming.page_status_hourly(spark, landed["root"], out, files_per_trigger=1)
@@ -134,7 +134,7 @@ def test_store_commands_in_issue_order_whatever_the_arrival(spark, landed):
     got = streaming.store_commands(spark, landed["root"], books, batches, out, files_per_trigger=1)
     want = ops.apply_store_commands(books, commands, batches)
     assert bag(got.collect()) == bag(want.collect())
-    assert spark.read.parquet(f"{out}/state/progress").count() >= 2
+    assert spark.read.parquet(f"{out}/store/versions").count() >= 2
 
 
 def test_a_late_page_that_empties_a_batch_brings_the_starting_rows_back(spark, tmp_path):
