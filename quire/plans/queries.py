@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import analyses, collections, ingest, shapers, sketches, titled
+from quire.operators import history as history_ops
 from quire.operators import store as store_ops
 from quire import streaming
-from quire.plans import dashboard, harvest, store_jobs
+from quire.plans import dashboard, harvest, history, store_jobs
 from quire.session import scratch_path
 from quire.sources.tables import read_table
 
@@ -412,3 +413,51 @@ def collection_freshness(spark: SparkSession, root: str) -> DataFrame:
 def harvest_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ingest.harvest_coverage(
         _pages(spark, root), _requests(spark, root), read_table(spark, root, "volume_records"))
+
+
+# Repeated harvests ---------------------------------------------------------------
+
+def _batches(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return history.write_batches(
+        spark, _requests(spark, root), _pages(spark, root), read_table(spark, root, "volume_records"), out)
+
+
+def monthly_store_runs(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "monthly")
+    return history.monthly_store_runs(spark, _books(spark, root), _batches(spark, root, out), out)
+
+
+def resumable_harvest(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "harvest-runs")
+    return history.resumable_harvest(spark, _requests(spark, root), _pages(spark, root), out)
+
+
+def collection_history(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "history")
+    return history.record_history(spark, _batches(spark, root, out), out)
+
+
+def price_changes(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "prices")
+    return history_ops.price_changes(_batches(spark, root, out))
+
+
+def unified_catalogue(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "catalogue")
+    return harvest.write_once(spark, history_ops.unified_catalogue(_batches(spark, root, out)), f"{out}/catalogue")
+
+
+def update_stored_volumes(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "update")
+    return history.update_stored_volumes(spark, _books(spark, root), _batches(spark, root, out), out)
+
+
+def publisher_growth(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "growth")
+    return history.publisher_growth(spark, _batches(spark, root, out), out)
+
+
+def store_versions(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "versions")
+    return store_jobs.versions_job(
+        spark, _books(spark, root), read_table(spark, root, "store_commands"), read_table(spark, root, "book_batches"), out)

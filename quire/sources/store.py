@@ -78,6 +78,11 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return max(c["last"] for c in _changes(spark, path))
 
 
+def is_applied(spark: SparkSession, path: str, change: str) -> bool:
+    """Whether the store has taken the change of this name."""
+    return any(c["change"] == change for c in _changes(spark, path))
+
+
 def _parts(changes: list, version: int) -> list:
     """The changes that make up a version: those since the store was last compacted."""
     changes = [c for c in changes if c["first"] <= version]
