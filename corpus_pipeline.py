@@ -28,7 +28,7 @@ def _with_verdict(docs: DataFrame, verdicts: DataFrame, passes: Column) -> DataF
     Refused ids are written first, so the planner knows their size.
     """
     refused = stored(verdicts.where(~passes).select(F.col("doc_id").alias("_refused")), "refused")
-    return docs.join(refused, F.col("doc_id").cast("long") == F.col("_refused"), "left_anti")
+    return docs.join(refused, docs["doc_id"].cast("long") == refused["_refused"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
