@@ -80,7 +80,7 @@ def _repeats(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _phrases(window: int, blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, max_bytes=BLOCK_BYTES):
+            for part in slices(batch, max_bytes=BLOCK_BYTES // 2):
                 ids = part.column("doc_id").to_numpy()
                 _, texts, hashes, block = _phrases_by_block(split_words(part.column("text")), window, blocks)
                 known = _repeats(hashes, ids[texts])

@@ -162,7 +162,7 @@ def covered(found: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(edges)[:len(found)] > 0
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a record batch into runs of rows of about ``max_bytes`` of text, to bound memory.
 
     A text longer than that forms a run of its own; no text is cut.
