@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.ingest import PAGE_SIZE, SCAN_BLOCK_PAGES, clean_requests, harvest_fetch_loop, page_answers, plan_pages
+from quire.operators.ingest import PAGE_SIZE, SCAN_BLOCK_PAGES, clean_requests, harvest_fetch_loop, plan_pages
 
 
-def next_pages(result_pages: DataFrame, requests: DataFrame) -> DataFrame:
+def next_pages(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request with landed pages: pages and items it has, and the offset to ask for next.
 
     ``next_offset`` is the offset whose page failed or never landed, and ``failed_tries`` the distinct rows landed
-    for it.  Both are NULL once the harvest is finished: after a short page, or with enough items.
+    for it.  Both are NULL once the harvest is finished: after a short page, or with enough items.  ``answers`` are
+    those of ``ingest.page_answers``, or kept by a stream.
     """
-    answers = page_answers(result_pages)
-    taken = plan_pages(result_pages, requests, answers).groupBy("request_id").agg(
+    taken = plan_pages(None, requests, answers).groupBy("request_id").agg(
         F.count("*").alias("pages"), F.sum("n_items").alias("items"), F.max_by("n_items", "start_index").alias("last"))
     valid = clean_requests(requests).join(answers.select("request_id").distinct(), "request_id", "left_semi")
     pages, items = F.coalesce("pages", F.lit(0)), F.coalesce("items", F.lit(0))

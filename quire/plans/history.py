@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import history, progress
-from quire.operators.store import content_change, in_collections
+from quire.operators import history, progress, search
+from quire.operators.ingest import page_answers
+from quire.operators.store import collection_key, content_change, in_collections, repaired_rows
 from quire.plans.harvest import write_once
 from quire.sources.store import apply_change, create_store, is_applied, is_complete, latest_version, read_notes, read_store
 
@@ -57,7 +58,7 @@ def update_stored_volumes(spark: SparkSession, books: DataFrame, batches: DataFr
         stored = read_store(spark, path, version)
         harvested = batches.select("book_id").distinct()
         keys = stored.join(harvested, "book_id", "left_semi").select(F.col("search_key").alias("stored_key"))
-        keys = keys.select(history.collection_key("stored_key").alias("key")).distinct()
+        keys = keys.select(collection_key("stored_key").alias("key")).distinct()
         removals, additions = content_change(keys, history.updated_books(in_collections(stored, keys), batches))
         apply_change(spark, path, change, removals, additions, version)
     return read_store(spark, path)
@@ -104,6 +105,30 @@ def resumable_harvest(spark: SparkSession, requests: DataFrame, result_pages: Da
     """
     asks = write_once(spark, progress.harvest_asks(result_pages, requests), f"{out}/asks")
     write_once(spark, asks.where(F.col("n_items").isNotNull()), f"{out}/pages")
-    state = progress.next_pages(result_pages, requests)
+    state = progress.next_pages(page_answers(result_pages), requests)
     write_once(spark, state.where(F.col("next_offset").isNotNull()), f"{out}/cut_short")
     return progress.harvest_runs(asks)
+
+
+def repair_store(spark: SparkSession, books: DataFrame, out: str, change: str = "repair") -> DataFrame:
+    """The store with trimmed keys, no blank ones, and one row per collection and volume.
+
+    Rows taken out are written to ``out/set_aside`` with the reason and their number.  Only
+    collections with such rows or padded keys are written anew.
+    """
+    path = f"{out}/store"
+    create_store(spark, books, path)
+    version = latest_version(spark, path)
+    if not is_applied(spark, path, change):
+        kept, aside = repaired_rows(read_store(spark, path, version))
+        aside = write_once(spark, aside, f"{out}/set_aside")
+        padded = read_store(spark, path, version).where(F.col("search_key") != collection_key())
+        keys = aside.select(collection_key().alias("key")).unionByName(padded.select(collection_key().alias("key"))).distinct()
+        apply_change(spark, path, change, *content_change(keys, in_collections(kept, keys)), version)
+    return read_store(spark, path)
+
+
+def search_catalogue(spark: SparkSession, requests: DataFrame, batches: DataFrame, out: str) -> DataFrame:
+    """Every request's best matches among the volumes harvested so far; the catalogue is written to ``out/catalogue``."""
+    catalogue = write_once(spark, history.unified_catalogue(batches), f"{out}/catalogue")
+    return search.search_catalogue(catalogue, requests)

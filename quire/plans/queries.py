@@ -396,6 +396,10 @@ def stream_pages_to_store(spark: SparkSession, root: str, job_folder: str | None
     )
 
 
+def stream_next_pages(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    return streaming.next_pages(spark, root, _requests(spark, root), job_folder or scratch_path(spark, "next-pages"))
+
+
 # Catalogue audits ----------------------------------------------------------------
 
 def publisher_spellings(spark: SparkSession, root: str) -> DataFrame:
@@ -461,3 +465,12 @@ def store_versions(spark: SparkSession, root: str, job_folder: str | None = None
     out = job_folder or scratch_path(spark, "versions")
     return store_jobs.versions_job(
         spark, _books(spark, root), read_table(spark, root, "store_commands"), read_table(spark, root, "book_batches"), out)
+
+
+def repair_store(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    return history.repair_store(spark, _books(spark, root), job_folder or scratch_path(spark, "repair"))
+
+
+def search_catalogue(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "search")
+    return history.search_catalogue(spark, _requests(spark, root), _batches(spark, root, out), out)

@@ -79,10 +79,11 @@ SALE_INFO = T.StructType([
     T.StructField("buyLink", T.StringType()),
 ])
 
-# One volume of a result page.
+# One volume of a result page.  JSON may write a count as 300.0, which only reads as a double.
 VOLUME = T.StructType([
     T.StructField("id", T.StringType()),
-    T.StructField("volumeInfo", VOLUME_INFO),
+    T.StructField("volumeInfo", T.StructType([
+        T.StructField(f.name, T.DoubleType() if f.dataType == T.LongType() else f.dataType) for f in VOLUME_INFO])),
     T.StructField("saleInfo", SALE_INFO),
 ])
 

@@ -15,6 +15,7 @@ once).
 """
 
 from quire.streaming.jobs import (
+    next_pages,
     page_status_hourly,
     pages_to_store,
     reject_counts,
@@ -23,6 +24,7 @@ from quire.streaming.jobs import (
 )
 
 __all__ = [
+    "next_pages",
     "page_status_hourly",
     "pages_to_store",
     "reject_counts",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from quire.operators import ingest
+from quire.operators import ingest, progress
 from quire.operators import store as store_ops
 from quire.plans.harvest import harvest_pages
 from quire.plans.store_jobs import apply_command_log
@@ -132,6 +132,27 @@ def page_status_hourly(spark: SparkSession, root: str, out: str,
     )
 
 
+def next_pages(spark: SparkSession, root: str, requests: DataFrame, out: str,
+               files_per_trigger: int | None = None) -> DataFrame:
+    """Which offset each harvest must ask for next, or that it is finished, while pages land.
+
+    The stream keeps one narrow row of state per request and offset: how many distinct rows landed there and the earliest
+    valid answer.  A micro-batch writes the offsets that it changed, so its work follows its new pages;
+    reading the result plans each request over its latest rows.
+    """
+    pages = ingest.parse_pages(stream_table(spark, root, "result_pages", files_per_trigger))
+    first = F.min(F.when(F.col("parsed"), F.struct("fetched_at", "n_items"))).alias("first")
+    answers = pages.groupBy("request_id", "start_index").agg(F.count("*").alias("landed"), first)
+    updates = f"{out}/updates"
+    _run(answers.writeStream.outputMode("update").foreachBatch(_epoch_writer(updates)), f"{out}/checkpoint")
+    latest = _written(spark, updates, answers.schema).groupBy("request_id", "start_index").agg(
+        F.max("landed").alias("landed"), F.min("first").alias("first"))
+    answered = latest.select("request_id", "start_index", "landed", F.col("first").isNotNull().alias("answered"), "first.*")
+    attempts = F.when(F.col("answered"), 1)
+    state = progress.next_pages(answered.withColumn("attempts", attempts).drop("answered"), requests)
+    return state.select("request_id", "search_key", "pages", "items", "next_offset", "failed_tries")
+
+
 def volume_dedupe(spark: SparkSession, root: str, out: str,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Decoded volume records landed once each, however often they are re-delivered."""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime
 import json
+import math
 import random
 import tempfile
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from quire import streaming
 from quire.operators import history as ops
 from quire.operators import ingest, progress
 from quire.plans import history
@@ -229,10 +232,75 @@ def test_harvest_runs_and_next_pages(spark, tables, monkeypatch, made_up):
     last = {r[0]: r for r in want}
     pages = ingest.cut_pages(tables["result_pages"], tables["harvest_requests"]).groupBy("request_id").agg(
         F.count("*").alias("pages"), F.sum("n_items").alias("items")).collect()
-    state = {r["request_id"]: r for r in progress.next_pages(tables["result_pages"], tables["harvest_requests"]).collect()}
+    state = {r["request_id"]: r for r in progress.next_pages(
+        ingest.page_answers(tables["result_pages"]), tables["harvest_requests"]).collect()}
     assert state.keys() == last.keys()
     assert {(r["request_id"], r["pages"], r["items"]) for r in pages} == {
         (k, r["pages"], r["items"]) for k, r in state.items() if r["pages"]}
     for request, r in state.items():
         assert (r["next_offset"] is None) == (last[request][5] == "complete")
         assert r["next_offset"] in (None, 40 * r["pages"])
+
+
+def test_next_pages_while_pages_land(spark):
+    # The pages arrive in many files, in no order of time.
+    tables = _failing_pages(spark)
+    root = tempfile.mkdtemp(prefix="quire-test-")
+    tables["result_pages"].repartition(4).write.parquet(f"{root}/result_pages")
+    found = streaming.next_pages(spark, root, tables["harvest_requests"], f"{root}/out", files_per_trigger=1)
+    want = progress.next_pages(ingest.page_answers(tables["result_pages"]), tables["harvest_requests"])
+    assert found.count() > 30 and bag(found.collect()) == bag(want.drop("requested").collect())
+
+
+def test_repair_store(spark, tables):
+    out = tempfile.mkdtemp(prefix="quire-test-")
+    # Made-up faults: blank keys beside what the table has.
+    blank = tables["books"].limit(3).withColumn("search_key", F.lit(" \t"))
+    books = tables["books"].unionByName(blank).unionByName(tables["books"].limit(5))
+    found = [tuple(r) for r in history.repair_store(spark, books, out).collect()]
+    rows, where = books.collect(), BOOK_COLUMNS.index("search_key")
+    stored = {(r["search_key"].strip(model.WS), tuple(v for i, v in enumerate(r) if i != where)) for r in rows}
+    pairs = {(key, rest[0]) for key, rest in stored if key}
+    assert len(found) == len(pairs) and {(r[where], r[0]) for r in found} == pairs
+    assert all((r[where], tuple(v for i, v in enumerate(r) if i != where)) in stored for r in found)
+    aside = spark.read.parquet(f"{out}/set_aside").groupBy("reason").agg(F.sum("copies")).collect()
+    assert dict(map(tuple, aside)) == {"blank_key": 3, "repeat": len(rows) - len(found) - 3}
+    again = history.repair_store(spark, history.repair_store(spark, books, out), f"{out}/again")
+    assert bag(again.collect()) == bag(found)
+
+
+def _words(text):
+    kept = [c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in text.lower()]
+    return "".join(kept).split()
+
+
+def test_search_catalogue(spark, tables, batches):
+    out = tempfile.mkdtemp(prefix="quire-test-")
+    found = history.search_catalogue(spark, tables["harvest_requests"], batches, out).collect()
+    volumes = {}
+    for r in spark.read.parquet(f"{out}/catalogue").collect():
+        parts = [r["book_title"], *(r[c] for c in ("book_subtitle", "book_description") if r[c] != "NA")]
+        volumes[r["book_id"]] = Counter(_words(" ".join(p for p in [*parts, *r["authors"], *r["categories"]] if p)))
+    mean = sum(c.total() for c in volumes.values()) / len(volumes)
+    holding = Counter(w for c in volumes.values() for w in c)
+    want = []
+    for r in ingest.clean_requests(tables["harvest_requests"]).collect():
+        scores = Counter()
+        for word in set(_words(r["search_key"])):
+            rarity = math.log(1 + (len(volumes) - holding[word] + 0.5) / (holding[word] + 0.5))
+            for book, c in volumes.items():
+                if c[word]:
+                    scores[book] += rarity * 2.2 * c[word] / (c[word] + 0.3 + 0.9 * c.total() / mean)
+        best = sorted(scores, key=lambda b: (-round(scores[b], 6), b.encode()))[:r["item_limit"]]
+        want += [(r["request_id"], i, b, pytest.approx(scores[b], abs=1e-6)) for i, b in enumerate(best, 1)]
+    found = {(r["request_id"], r["rank"]): (r["request_id"], r["rank"], r["book_id"], r["score"]) for r in found}
+    assert want and len(found) == len(want) and all(found[w[:2]] == w for w in want)
+
+
+@pytest.mark.parametrize("written, pages", [("300.0", 300), ("300", 300), ("null", 0)])
+def test_counts_written_as_decimals(spark, written, pages):
+    body = ('{"items":[{"id":"a","volumeInfo":{"title":"t","readingModes":{},"pageCount":%s},"saleInfo":{}}]}' % written)
+    day = datetime.datetime(2026, 1, 5)
+    landed = spark.createDataFrame([(1, "t", 0, 200, body, day)], TABLES["result_pages"])
+    requests = spark.createDataFrame([(1, "t", 5.0, day)], TABLES["harvest_requests"])
+    assert ingest.flatten_volumes(landed, requests).first()["pageCount"] == pages
