@@ -10,7 +10,7 @@ only raise a level, and each further level makes them rarer.
 As in the plain score below, any word that training never had gets the share of one occurrence, so scores
 compare texts over one vocabulary; they do not sum to one over all conceivable words.
 
-Letter n-grams are few, so one filter of a fixed size is broadcast.  Word n-grams grow with the corpus.
+Letter n-grams are few, so one filter for them, of a bounded size, is broadcast.  Word n-grams grow with the corpus.
 Their filter is split into blocks by the n-gram's hash, each sized by the counts that it holds; no
 machine needs more than one block at a time.  Texts are read in groups: a group sends its distinct n-grams
 to their blocks and gets the levels back.  Each order's probability is smoothed with the next lower one:
@@ -30,19 +30,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.tables import stored
-from quire.llm.words import mix, ranges, slices, split_words, window_hashes
+from quire.llm.words import Words, mix, ranges, slices, split_words, window_hashes
 
 ORDER = 6
 # Levels per doubling of a count, and membership probes per level.
 LEVELS_PER_DOUBLING = 2
 PROBES = 2
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 31
 SEGMENT_BITS = 1 << 23
 SMOOTHING = 4.0
 # Weight of the letter model beside the word frequencies.
 LETTER_SHARE = 0.2
 # Words whose exact counts are broadcast (16 bytes each).
 HEAD_WORDS = 1 << 20
+# Words whose letters a worker scores only once (16 bytes each).
+KNOWN_WORDS = 1 << 20
 # Longest word n-gram, and the weight of the next lower order beside its counts.
 WORD_ORDER = 3
 WORD_SMOOTHING = 4.0
@@ -65,20 +67,40 @@ def _tokens(texts: pa.Array):
     return words, tokens, np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
 
 
-def _distinct_words(part: pa.RecordBatch | pa.Table):
-    """Distinct tokens of a batch: hashes, counts, their letters, and each token's place and text.
+def _sorted_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, upper bits rising, and the start of every run of equal ones.
+
+    Rarely a hash has more than one run, when another one shares its upper bits.
+    """
+    if len(codes) <= 1 << 24:
+        # Sorting numbers that end in their own position is much faster than an argsort.
+        low = np.uint64((1 << 24) - 1)
+        order = (np.sort(codes & ~low | np.arange(len(codes), dtype=np.uint64)) & low).astype(np.int64)
+    else:
+        order = np.argsort(codes, kind="stable")
+    ordered = codes[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(codes)])
+
+
+def _places(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For every element, the number of its run."""
+    place = np.empty(len(order), np.int64)
+    place[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    return place
+
+
+def _letters(words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of some tokens of a batch and where each token begins in them.
 
-    Letters come as one array with a start mark before and an end mark after every word.
+    They come as one array with a start mark before and an end mark after every word.
     """
-    words, tokens, texts = _tokens(part.column("text"))
-    hashes, first, place, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
-    starts = np.insert(words.starts, words.offsets[1:], 0)[first]
-    lengths = np.insert(words.ends - words.starts, words.offsets[1:], 0)[first]
+    starts = np.insert(words.starts, words.offsets[1:], 0)[tokens]
+    lengths = np.insert(words.ends - words.starts, words.offsets[1:], 0)[tokens]
     begins = np.append(0, np.cumsum(lengths + 2))
     letters = np.full(begins[-1], _END, np.uint64)
     letters[begins[:-1]] = _START
     letters[ranges(begins[:-1] + 1, lengths)] = _LOWER[words.data[ranges(starts, lengths)]]
-    return hashes, counts, letters, begins, place, texts
+    return letters, begins
 
 
 def _depths(begins: np.ndarray) -> np.ndarray:
@@ -98,15 +120,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Counts of words and of the longest letter n-gram at every position."""
     for batch in batches:
         for part in slices(batch, max_bytes=8 << 20):
-            hashes, counts, letters, begins, _, _ = _distinct_words(part)
+            words, tokens, _ = _tokens(part.column("text"))
+            order, starts = _sorted_runs(tokens)
+            hashes, counts = tokens[order[starts]], np.diff(np.append(starts, len(tokens)))
+            letters, begins = _letters(words, order[starts])
             depths = _depths(begins)
             codes = np.zeros(len(letters), np.uint64)
             for order in range(1, ORDER + 1):
                 at = depths == order - 1 if order < ORDER else depths >= order - 1
                 codes[at] = _grams(letters, order)[at]
             weights = np.repeat(counts, np.diff(begins))
-            grams, place = np.unique(codes, return_inverse=True)
-            totals = np.bincount(place, weights).astype(np.int64)
+            order, starts = _sorted_runs(mix(codes))
+            grams, totals = codes[order[starts]], np.add.reduceat(weights[order], starts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(np.zeros(len(hashes), bool), np.ones(len(grams), bool))),
                  pa.array(np.append(hashes, grams).view(np.int64)), pa.array(np.append(counts, totals))],
@@ -157,8 +182,13 @@ def _segment(table: pa.Table) -> pa.Table:
                     names=["segment", "bits"])
 
 
-def build_filter(grams: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """The Bloom filter of all counts (``code``, ``n``), as ``bits / 8`` bytes."""
+def build_filter(grams: DataFrame, most_bits: int = FILTER_BITS) -> np.ndarray:
+    """The Bloom filter of all counts (``code``, ``n``), as bytes.
+
+    It has ``BITS_PER_LEVEL`` bits or more for each level entered, but ``most_bits`` at most.
+    """
+    levels = grams.agg(F.sum(1 + F.floor(F.log2("n") * LEVELS_PER_DOUBLING + 1e-9))).first()[0] or 0
+    bits = max(SEGMENT_BITS, min(most_bits, 1 << (levels * BITS_PER_LEVEL).bit_length()))
     segments = (
         grams.mapInArrow(_filter_bits(bits), "segment int, positions binary")
         .groupBy("segment").applyInArrow(_segment, "segment int, bits binary")
@@ -174,7 +204,8 @@ def _filter_levels(filter_bytes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The level of every n-gram, found by asking for one after the other; 0 for an unknown one."""
     levels = np.zeros(len(codes), np.int64)
     active, level = np.arange(len(codes)), 0
-    while len(active):
+    # No count of 64 bits has a higher level, so the search ends on a full filter too.
+    while len(active) and level < 64 * LEVELS_PER_DOUBLING:
         level += 1
         for probe in range(PROBES):
             at = _bit_positions(codes[active], level, probe, len(filter_bytes) * 8)
@@ -201,8 +232,9 @@ def word_scores(filter_bytes: np.ndarray, letters: np.ndarray, begins: np.ndarra
     context = np.zeros(len(letters))
     for order in range(1, ORDER + 1):
         at = np.flatnonzero(depths >= max(order - 1, 1))
-        grams, place = np.unique(_grams(letters, order)[at], return_inverse=True)
-        seen = filter_counts(filter_bytes, grams)[place]
+        grams = _grams(letters, order)[at]
+        by_gram, runs = _sorted_runs(mix(grams))
+        seen = filter_counts(filter_bytes, grams[by_gram[runs]])[_places(by_gram, runs)]
         if order > 1:
             before = context[at - 1]
             chance[at] = (np.minimum(seen, before) + SMOOTHING * chance[at]) / (before + SMOOTHING)
@@ -226,16 +258,20 @@ def _word_grams(tokens: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, list
                            for k, at in enumerate(ends)]), ends
 
 
-def _sorted_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal codes together, upper bits rising, and the start of every run of equal ones."""
-    if len(codes) <= 1 << 24:
-        # Sorting numbers that end in their own position is much faster than an argsort.
-        low = np.uint64((1 << 24) - 1)
-        order = (np.sort(codes & ~low | np.arange(len(codes), dtype=np.uint64)) & low).astype(np.int64)
-    else:
-        order = np.argsort(codes, kind="stable")
-    ordered = codes[order]
-    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+def _by_block(codes: np.ndarray, blocks: int) -> np.ndarray:
+    """The hashes with their block on top, followed by the lower half, which tells the n-grams of a block apart."""
+    block = (codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    bits = blocks.bit_length()
+    return block << np.uint64(64 - bits) | (codes & np.uint64(0xFFFFFFFF)) << np.uint64(32 - bits)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then all next bytes, and so on: small numbers compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _in_order(group: pa.Table) -> pa.Table:
@@ -249,15 +285,17 @@ def _ask(blocks: int):
         group = _in_order(group)
         _, tokens, texts = _tokens(group["text"])
         codes, ends = _word_grams(tokens, texts)
+        codes = _by_block(codes, blocks)
         trained = group["trained"].fill_null(False).to_numpy()[texts]
         order, starts = _sorted_runs(codes)
         counts = np.add.reduceat(np.concatenate([trained[at] for at in ends])[order].astype(np.uint32), starts)
-        codes = codes[order[starts]]
-        block = ((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        codes, bits = codes[order[starts]], blocks.bit_length()
+        block = (codes >> np.uint64(64 - bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(block, prepend=-1))
-        # Within a block the lower half of the hash tells n-grams apart far better than the filter does.
-        packed = [pa.array([x.tobytes() for x in np.split(values.astype(np.uint32), cuts[1:])], pa.binary())
-                  for values in (codes & np.uint64(0xFFFFFFFF), counts)]
+        # Within a block the n-grams rise, so their steps are smaller numbers.
+        codes = (codes >> np.uint64(32 - bits)).astype(np.uint32)
+        packed = [pa.array([_packed(x) for x in values], pa.binary()) for values in (
+            [np.diff(x, prepend=np.uint32(0)) for x in np.split(codes, cuts[1:])], np.split(counts, cuts[1:]))]
         part = pa.array(np.full(len(cuts), group["part"][0].as_py()), pa.int64())
         return pa.table([part, pa.array(block[cuts]), *packed], names=["part", "block", "codes", "counts"])
 
@@ -266,8 +304,10 @@ def _ask(blocks: int):
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Build one block of the word filter from the counts of all groups, and read every group's levels from it."""
-    codes, counts = (np.frombuffer(b"".join(asked[k].to_pylist()), np.uint32).astype(np.uint64)
-                     for k in ("codes", "counts"))
+    codes = [np.cumsum(_unpacked(x), dtype=np.uint32) for x in asked["codes"].to_pylist()]
+    cuts = np.cumsum([len(x) for x in codes])[:-1]
+    codes = np.concatenate(codes).astype(np.uint64)
+    counts = np.concatenate([_unpacked(x) for x in asked["counts"].to_pylist()]).astype(np.uint64)
     pairs = np.sort(codes << np.uint64(32) | counts)
     known = pairs >> np.uint64(32)
     starts = np.flatnonzero(np.append(True, known[1:] != known[:-1]))
@@ -280,30 +320,51 @@ def _answer(asked: pa.Table) -> pa.Table:
         for probe in range(PROBES):
             filled[_bit_positions(known[levels >= level], level, probe, bits)] = True
     found = _filter_levels(np.packbits(filled), codes).astype(np.uint8)
-    cuts = np.cumsum([len(x) // 4 for x in asked["codes"].to_pylist()])[:-1]
     return pa.table([asked["part"], asked["block"], pa.array([x.tobytes() for x in np.split(found, cuts)], pa.binary())],
                     names=["part", "block", "levels"])
 
 
-def _score(shared, total: float):
+def _letter_chances(model: dict, words: Words, tokens: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The letter model's probability of some tokens of a batch.
+
+    ``model`` remembers up to ``KNOWN_WORDS`` words between the groups that one worker scores.
+    """
+    known, chances = model.get("known", (np.zeros(1, np.uint64), np.zeros(1)))
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    out = chances[at]
+    new = np.flatnonzero((known[at] != hashes) | (out == 0))
+    if len(new):
+        out[new] = 10.0 ** np.maximum(word_scores(model["letters"], *_letters(words, tokens[new])), -300)
+        fresh = hashes[new], out[new]
+        if len(known) + len(new) <= KNOWN_WORDS:
+            fresh = np.append(known, fresh[0]), np.append(chances, fresh[1])
+        order = np.argsort(fresh[0])
+        model["known"] = fresh[0][order], fresh[1][order]
+    return out
+
+
+def _score(shared, blocks: int, total: float):
     def run(group: pa.Table, answers: pa.Table) -> pa.Table:
-        head, head_counts, filter_bytes = shared.value
+        model = shared.value
+        head, head_counts = model["head"]
         group = _in_order(group)
         n = group.num_rows
-        hashes, _, letters, begins, place, texts = _distinct_words(group)
+        words, tokens, texts = _tokens(group["text"])
+        order, starts = _sorted_runs(tokens)
+        hashes, place, first = tokens[order[starts]], _places(order, starts), order[starts]
         in_head, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
         if len(head):
             at = np.minimum(np.searchsorted(head, hashes), len(head) - 1)
             in_head = head[at] == hashes
             base[in_head] = np.log10(head_counts[at[in_head]] + 1.0)
 
-        codes, ends = _word_grams(hashes[place], texts)
-        order, starts = _sorted_runs(codes)
+        codes, ends = _word_grams(tokens, texts)
+        order, starts = _sorted_runs(_by_block(codes, blocks))
         levels = np.frombuffer(b"".join(answers.sort_by("block")["levels"].to_pylist()), np.uint8)
         seen = np.empty(len(codes))
         seen[order] = np.repeat(_middle_counts(levels.astype(np.int64)), np.diff(np.append(starts, len(codes))))
         seen = np.split(seen, np.cumsum([len(at) for at in ends])[:-1])
-        letters_chance = 10.0 ** np.maximum(word_scores(filter_bytes, letters, begins), -300)
+        letters_chance = _letter_chances(model, words, first, hashes)
         chance = (1 - LETTER_SHARE) * (seen[0] + 1) / total + LETTER_SHARE * letters_chance[place]
         context = seen[0]
         for at, count in zip(ends[1:], seen[1:]):
@@ -337,7 +398,7 @@ def language_model_scores(documents: DataFrame, trained: Column, head_words: int
     ``n_tokens`` (words and one end of text), ``n_known`` (tokens that training had), ``train_tokens``,
     ``base_score`` (log10 probability by exact word frequencies, each count raised by one) and ``score``
     (log10 probability by the model).  A NULL text is an empty one: only its end counts.
-    ``head_words`` bounds the exact counts that are broadcast, ``filter_bits`` the letter model.
+    ``head_words`` bounds the exact counts that are broadcast, ``filter_bits`` the size of the letter model.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", trained.alias("trained"))
@@ -345,7 +406,7 @@ def language_model_scores(documents: DataFrame, trained: Column, head_words: int
         rows.where("trained").select("text").mapInArrow(_count_tokens, "is_gram boolean, code long, n long")
         .groupBy("is_gram", "code").agg(F.sum("n").alias("n")), "token-counts")
     vocabulary = counts.where("NOT is_gram").select("code", "n")
-    grams = _with_lower_orders(counts.where("is_gram").select("code", "n"))
+    grams = stored(_with_lower_orders(counts.where("is_gram").select("code", "n")), "letter-counts")
     band = F.floor(F.log2("n") * 8)
     bands = vocabulary.groupBy(band.alias("band")).agg(
         F.count("n").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least")).collect()
@@ -360,16 +421,18 @@ def language_model_scores(documents: DataFrame, trained: Column, head_words: int
     head = vocabulary.where(F.col("n") >= least).toArrow()
     codes, numbers = head["code"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(codes)
-    shared = spark.sparkContext.broadcast((codes[order], numbers[order], build_filter(grams, filter_bits)))
+    shared = spark.sparkContext.broadcast(
+        {"head": (codes[order], numbers[order]), "letters": build_filter(grams, filter_bits)})
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = rows.withColumn("key", F.xxhash64("doc_id", "text")).withColumn(
         "part", F.pmod("key", F.lit(size // GROUP_BYTES + 1))).groupBy("part")
+    blocks = size // BLOCK_BYTES + 1
     answers = groups.applyInArrow(
-        _ask(size // BLOCK_BYTES + 1), "part long, block long, codes binary, counts binary"
+        _ask(blocks), "part long, block long, codes binary, counts binary"
     ).groupBy("block").applyInArrow(_answer, "part long, block long, levels binary")
     scored = stored(groups.cogroup(answers.groupBy("part")).applyInArrow(
-        _score(shared, float(n_tokens + n_words + 1)),
+        _score(shared, blocks, float(n_tokens + n_words + 1)),
         "row long, doc_id long, trained boolean, n_tokens long, n_head long, head_log double, score double, "
         "others array<long>"), "scores")
     rest = (

@@ -168,6 +168,54 @@ def test_language_model_base_score_is_exact(documents, texts, head_words):
     assert found[9]["score"] / found[9]["n_tokens"] < found[10]["score"] / found[10]["n_tokens"]
 
 
+def _direct_score(training, tokens):
+    """The model's log10 probability of a text from plain dictionaries of counts; None ends a text."""
+    letters, grams = Counter(), Counter()
+
+    def spelled(token):
+        return b" " + (token or "").encode() + b"\n"
+
+    for own in training:
+        for i, token in enumerate(own):
+            grams.update(tuple(own[i - k:i + 1]) for k in range(min(i, 2) + 1))
+            word = spelled(token)
+            letters.update(word[j - k:j + 1] for j in range(len(word)) for k in range(min(j, 5) + 1))
+
+    def rounded(n):
+        level = 1 + math.floor(math.log2(n) * 2 + 1e-9) if n else 0
+        return min(n, 1) if level < 2 else 2 ** ((level - 0.5) / 2)
+
+    def smoothed(counts, sequence, i, longest, chance):
+        for k in range(1, min(i, longest - 1) + 1):
+            before, seen = rounded(counts[sequence[i - k:i]]), rounded(counts[sequence[i - k:i + 1]])
+            chance = (min(seen, before) + 4 * chance) / (before + 4)
+        return chance
+
+    total = sum(map(len, training)) + len({t for own in training for t in own}) + 1
+    score = 0
+    for i, token in enumerate(tokens):
+        word = spelled(token)
+        by_letter = math.prod(smoothed(letters, word, j, 6, 1 / 256) for j in range(1, len(word)))
+        alone = 0.8 * (rounded(grams[(token,)]) + 1) / total + 0.2 * by_letter
+        score += math.log10(smoothed(grams, tuple(tokens), i, 3, alone))
+    return score
+
+
+def test_language_model_score_equals_direct_counts(spark):
+    # Made-up texts of few words, so that pairs and triples repeat.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcde", k=rng.randint(1, 9))) for _ in range(40)]
+    texts = {i: " ".join(rng.choices(words, k=rng.randint(0, 120))) for i in range(40)} | {41: "never seen before", 42: ""}
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    found = _by_id(language_model_scores(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.col("doc_id") % 4 > 0))
+    training = [own for i, own in tokens.items() if i % 4]
+    # Filters give about one n-gram in a hundred the next higher count, which is at most 1.5 times as large.
+    apart = [abs(found[i]["score"] - _direct_score(training, own)) for i, own in tokens.items()]
+    assert sum(apart) < 0.01 * sum(map(len, tokens.values()))
+    assert sum(a < 1e-6 for a in apart) > 5
+
+
 def test_language_model_knows_word_order(spark):
     # Made-up texts: the first held-out one has word triples of the training texts, the second the same words shuffled.
     rng = random.Random(3)
