@@ -50,7 +50,7 @@ WORD_ORDER = 3
 WORD_SMOOTHING = 4.0
 # Text bytes for one group of texts and for one block of the word filter; filter bits for each level entered.
 GROUP_BYTES = 4 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BITS_PER_LEVEL = 16
 
 _START, _END = 32, 10
@@ -308,18 +308,19 @@ def _answer(asked: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(x) for x in codes])[:-1]
     codes = np.concatenate(codes).astype(np.uint64)
     counts = np.concatenate([_unpacked(x) for x in asked["counts"].to_pylist()]).astype(np.uint64)
-    pairs = np.sort(codes << np.uint64(32) | counts)
-    known = pairs >> np.uint64(32)
-    starts = np.flatnonzero(np.append(True, known[1:] != known[:-1]))
-    totals = np.add.reduceat(pairs & np.uint64(0xFFFFFFFF), starts)
-    known, totals = known[starts][totals > 0], totals[totals > 0]
-    levels = _levels(totals)
+    ordered = np.sort(codes << np.uint64(32) | np.arange(len(codes), dtype=np.uint64))
+    order = (ordered & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    ordered >>= np.uint64(32)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    codes, totals = ordered[starts], np.add.reduceat(counts[order], starts)
+    known, levels = codes[totals > 0], _levels(totals[totals > 0])
     bits = 1 << max(10, int(levels.sum() * BITS_PER_LEVEL - 1).bit_length())
     filled = np.zeros(bits, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for probe in range(PROBES):
             filled[_bit_positions(known[levels >= level], level, probe, bits)] = True
-    found = _filter_levels(np.packbits(filled), codes).astype(np.uint8)
+    found = np.empty(len(order), np.uint8)
+    found[order] = np.repeat(_filter_levels(np.packbits(filled), codes), np.diff(np.append(starts, len(order))))
     return pa.table([asked["part"], asked["block"], pa.array([x.tobytes() for x in np.split(found, cuts)], pa.binary())],
                     names=["part", "block", "levels"])
 
