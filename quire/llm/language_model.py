@@ -116,19 +116,24 @@ def _grams(letters: np.ndarray, order: int) -> np.ndarray:
     return code | np.uint64(order << 56)
 
 
+def _longest_grams(letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The longest n-gram within its word that ends at every position, of ``ORDER`` letters at most."""
+    depths = _depths(begins)
+    code = letters | (np.minimum(depths, ORDER - 1) + 1).astype(np.uint64) << np.uint64(56)
+    for back in range(1, ORDER):
+        code[back:] |= (letters[:-back] << np.uint64(8 * back)) * (depths[back:] >= back)
+    return code
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and of the longest letter n-gram at every position."""
     for batch in batches:
-        for part in slices(batch, max_bytes=8 << 20):
+        for part in slices(batch):
             words, tokens, _ = _tokens(part.column("text"))
             order, starts = _sorted_runs(tokens)
             hashes, counts = tokens[order[starts]], np.diff(np.append(starts, len(tokens)))
             letters, begins = _letters(words, order[starts])
-            depths = _depths(begins)
-            codes = np.zeros(len(letters), np.uint64)
-            for order in range(1, ORDER + 1):
-                at = depths == order - 1 if order < ORDER else depths >= order - 1
-                codes[at] = _grams(letters, order)[at]
+            codes = _longest_grams(letters, begins)
             weights = np.repeat(counts, np.diff(begins))
             order, starts = _sorted_runs(mix(codes))
             grams, totals = codes[order[starts]], np.add.reduceat(weights[order], starts)
