@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import history, progress, search
+from quire.operators import editions, history, progress, search
 from quire.operators.ingest import page_answers
 from quire.operators.store import collection_key, content_change, in_collections, repaired_rows
 from quire.plans.harvest import write_once
@@ -132,3 +132,16 @@ def search_catalogue(spark: SparkSession, requests: DataFrame, batches: DataFram
     """Every request's best matches among the volumes harvested so far; the catalogue is written to ``out/catalogue``."""
     catalogue = write_once(spark, history.unified_catalogue(batches), f"{out}/catalogue")
     return search.search_catalogue(catalogue, requests)
+
+
+def group_editions(spark: SparkSession, catalogue: DataFrame, out: str) -> DataFrame:
+    """Group the volumes of the catalogue by work; ``work_id`` is the work's smallest ``book_id``.
+
+    Works are joined in rounds until none changes.  Each round is a written table, so a stopped job goes on with it.
+    """
+    keys = write_once(spark, editions.edition_keys(catalogue), f"{out}/edition-keys")
+    works, done = write_once(spark, editions.first_works(keys), f"{out}/works-0"), 0
+    while not works.where("moved").isEmpty():
+        done += 1
+        works = write_once(spark, editions.joined_works(keys, works), f"{out}/works-{done}")
+    return editions.with_works(catalogue, works)

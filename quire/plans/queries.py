@@ -451,6 +451,11 @@ def unified_catalogue(spark: SparkSession, root: str, job_folder: str | None = N
     return harvest.write_once(spark, history_ops.unified_catalogue(_batches(spark, root, out)), f"{out}/catalogue")
 
 
+def group_editions(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    out = job_folder or scratch_path(spark, "editions")
+    return history.group_editions(spark, unified_catalogue(spark, root, out), out)
+
+
 def update_stored_volumes(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     out = job_folder or scratch_path(spark, "update")
     return history.update_stored_volumes(spark, _books(spark, root), _batches(spark, root, out), out)

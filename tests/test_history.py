@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire import streaming
+from quire.functions.columns import fold_one
 from quire.operators import history as ops
 from quire.operators import ingest, progress
 from quire.plans import history
@@ -158,6 +159,44 @@ def test_unified_catalogue_and_updated_store(spark, tables, batches, replay):
         assert bag(history.update_stored_volumes(spark, tables["books"], batches, out).collect()) == bag(want)
 
 
+def _same_work(rows):
+    """Volumes by work, found by comparing all pairs until nothing changes."""
+    keys = {r["book_id"]: {(fold_one(r["book_title"]), fold_one(a)) for a in r["authors"] if r["book_title"] and a} for r in rows}
+    keys = {book: {k for k in own if all(part.strip() for part in k)} for book, own in keys.items()}
+    work, moved = {book: book for book in keys}, True
+    while moved:
+        moved = False
+        lowest = {}
+        for book, own in keys.items():
+            for k in own:
+                lowest[k] = min(lowest.get(k, work[book]), work[book])
+        for book, own in keys.items():
+            low = min([work[book], *(lowest[k] for k in own)])
+            moved, work[book] = moved or low != work[book], low
+    return work
+
+
+def test_group_editions(spark, batches):
+    columns = ["book_id", "book_title", "authors", "isEbook", "amount_retailPrice", "currencyCode_retailPrice"]
+    # Made-up volumes: a chain of shared authors, other case and accents, blanks, nulls and one very common pair.
+    made_up = [(f"c{i:02}", " Émile", [f"a{i}", f"A{i + 1} "], True, 1.0, "EUR") for i in range(20)] + [
+        (f"h{i:03}", "Hot", ["One", None], None, None, None) for i in range(200)] + [
+        ("x1", "emile", ["a7"], False, 2.0, "EUR"), ("x2", "Emile", ["z"], False, 2.0, "EUR"), ("x3", "", ["a7"], None, 0.0, "NA"),
+        ("x4", "", ["a7"], None, 0.0, "NA"), ("x5", None, [" "], None, 0.0, "NA"), ("x6", "T", [" "], None, 0.0, "NA"),
+        ("x7", "T", [" "], None, 0.0, "NA"), ("x8", "T", [], None, 0.0, "NA")]
+    small = spark.createDataFrame(made_up, "book_id string, book_title string, authors array<string>, isEbook boolean, "
+                                           "amount_retailPrice double, currencyCode_retailPrice string")
+    for catalogue in (small, small.limit(0), ops.unified_catalogue(batches).select(*columns)):
+        rows = catalogue.collect()
+        work = _same_work(rows)
+        editions = Counter(work.values())
+        out = tempfile.mkdtemp(prefix="quire-test-")
+        want = [(r["book_id"], work[r["book_id"]], editions[work[r["book_id"]]], r["book_title"], *r[3:]) for r in rows]
+        assert bag(history.group_editions(spark, catalogue, out).collect()) == bag(want)
+    sizes = Counter(_same_work(small.collect()).values())
+    assert (sizes["c00"], sizes["h000"], sizes["x7"]) == (21, 200, 1)
+
+
 def test_publisher_growth_reads_each_month_once(spark, batches, replay):
     out = tempfile.mkdtemp(prefix="quire-test-")
     half = replay[len(replay) // 2][1].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
