@@ -19,6 +19,7 @@ from quire.operators.analyses import (
     SQL_YEAR,
     _price_by_format,
     long_recent_books,
+    rows_of_keys,
 )
 
 # Relative tolerance under which two means count as tied.
@@ -171,17 +172,15 @@ WHERE ratingsCount > (SELECT avg(ratingsCount) FROM books)
 
 
 def same_author_same_year(books: DataFrame) -> DataFrame:
-    """One row per (row, individual author) whose (author, year) pair occurs in at least two rows."""
+    """One row per (row, individual author) whose (author, year) pair occurs in at least two rows.
+
+    A pair with a large share of the rows is matched without a shuffle, see ``rows_of_keys``.
+    """
     rows = _author_rows(books, "book_title", lead_year("publish_year").alias("year")).where(
         F.col("year") > 0
     )
-    repeated = (
-        rows.groupBy("author", "year")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("author", "year")
-    )
-    return rows.join(repeated, ["author", "year"], "left_semi").select("book_title", "author", "year")
+    counts = rows.groupBy("author", "year").agg(F.count(F.lit(1)).alias("n"))
+    return rows_of_keys(rows, counts, F.col("n") >= 2, ["author", "year"]).select("book_title", "author", "year")
 
 
 SAME_AUTHOR_SAME_YEAR_SQL = f"""

@@ -319,3 +319,13 @@ def test_number_rows_across_partitions(spark):
     assert [r["position"] for r in got] == list(range(1, 10_001))
     keys = [(r["value"], r["label"] is not None, r["label"] or "") for r in got]
     assert keys == sorted(keys)
+
+
+def test_same_author_same_year_with_a_common_pair(spark):
+    # Made-up rows: one author and year hold a third of them; each other author has one to three books.
+    rows = [("hot", "Ann", "2001-05")] * 1000 + [(f"t{i}", f"A{i // 2}", "1999") for i in range(2001)] + [
+        ("joint", "Ann,A7", "1999"), ("undated", "Ann", "NA"), (None, "B", "2010"), (None, "B", "2010-01"), ("none", "", "2001")]
+    books = spark.createDataFrame(rows, "book_title string, book_authors string, publish_year string")
+    pairs = [(t, a, int(y[:4])) for t, names, y in rows if y != "NA" for a in names.split(",") if a]
+    seen = Counter(p[1:] for p in pairs)
+    assert bag(titled.same_author_same_year(books).collect()) == bag([p for p in pairs if seen[p[1:]] > 1])
