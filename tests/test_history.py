@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire import streaming
 from quire.functions.columns import fold_one
 from quire.operators import history as ops
-from quire.operators import ingest, progress
+from quire.operators import ingest, progress, search
 from quire.plans import history
 from quire.schema import BOOK_COLUMNS, TABLES
 from quire.sources import store
@@ -336,6 +336,21 @@ def test_search_catalogue(spark, tables, batches):
     assert want and len(found) == len(want) and all(found[w[:2]] == w for w in want)
 
 
+def test_requests_with_the_same_words_are_ranked_once(spark):
+    # Made-up volumes and requests.
+    volumes = [(f"b{i:02}", "red fox" if i % 3 else "red", "NA", "NA", ["A"], ["C"]) for i in range(40)]
+    catalogue = spark.createDataFrame(volumes, "book_id string, book_title string, book_subtitle string, "
+                                      "book_description string, authors array<string>, categories array<string>")
+    day = datetime.datetime(2026, 1, 5)
+    asked = [(1, "red fox", 3.0, day), (2, "Fox, RED", 30.0, day), (3, "red fox", 1.0, day), (4, "owl", 5.0, day)]
+    found = search.search_catalogue(catalogue, spark.createDataFrame(asked, TABLES["harvest_requests"]))
+    best = [v[0] for v in volumes if v[1] == "red fox"] + [v[0] for v in volumes if v[1] == "red"]
+    rows = sorted((r["request_id"], r["rank"], r["book_id"]) for r in found.collect())
+    assert rows == [(k, i, b) for k, n in ((1, 3), (2, 30), (3, 1)) for i, b in enumerate(best[:n], 1)]
+    # Tasks drop all but their best matches before the shuffle.
+    assert "WindowGroupLimit" in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("written, pages", [("300.0", 300), ("300", 300), ("null", 0)])
 def test_counts_written_as_decimals(spark, written, pages):
     body = ('{"items":[{"id":"a","volumeInfo":{"title":"t","readingModes":{},"pageCount":%s},"saleInfo":{}}]}' % written)
