@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages
+from quire.llm import quality_ranking, toxicity, training
 from quire.llm.decontamination import benchmark_overlap
 from quire.llm.host_rules import host_rules, text_figures
 from quire.llm.language_id import identify_languages
@@ -300,6 +301,27 @@ def test_classifiers_on_held_out_documents(spark):
     assert {r["lang_pred"] for r in rows if r["doc_id"] >= 1000} == {"und"} and len(rows) == 904
 
 
+@pytest.mark.parametrize("module, setting, size, run, column, kind", [
+    (quality_ranking, "PART_TEXTS", 200, rank_quality, "good", "quality"),
+])
+def test_classifiers_learn_from_every_label(spark, monkeypatch, module, setting, size, run, column, kind):
+    docs, labels = _labelled(spark)
+    sizes = []
+
+    def watched(parts, work, shapes):
+        field = "labels" if module is toxicity else "good"
+        sizes.append([len(r[0]) // 4 for r in parts.select(field).collect()])
+        return training.summed(parts, work, shapes)
+
+    # No part holds more than some of the texts.
+    monkeypatch.setattr(module, setting, size)
+    monkeypatch.setattr(module, "summed", watched)
+    rows = run(docs, labels, F.coalesce(F.col("doc_id") % 3 > 0, F.lit(False))).collect()
+    assert sizes and all(len(own) > 2 and sum(own) == 600 for own in sizes)
+    want = {r["doc_id"]: r[kind] for r in labels.collect()}
+    assert sum(r[column] == want[r["doc_id"]] for r in rows if r["doc_id"] < 900 and not r["trained"]) >= 285
+
+
 def test_classifiers_without_labels(documents, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r["toxic_pred"] for r in score_toxicity(documents, labels, F.lit(True)).collect()} == {0}
