@@ -302,6 +302,7 @@ def test_classifiers_on_held_out_documents(spark):
 
 
 @pytest.mark.parametrize("module, setting, size, run, column, kind", [
+    (toxicity, "PART_BYTES", 1 << 15, score_toxicity, "toxic_pred", "toxic"),
     (quality_ranking, "PART_TEXTS", 200, rank_quality, "good", "quality"),
 ])
 def test_classifiers_learn_from_every_label(spark, monkeypatch, module, setting, size, run, column, kind):
