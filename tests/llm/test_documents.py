@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -323,6 +324,30 @@ def test_classifiers_learn_from_every_label(spark, monkeypatch, module, setting,
     assert sum(r[column] == want[r["doc_id"]] for r in rows if r["doc_id"] < 900 and not r["trained"]) >= 285
 
 
+def test_sums_travel_compressed(spark, monkeypatch):
+    sizes = []
+
+    class Watched:
+        """The session's rows, whose longest piece is noted before the pieces are added up."""
+
+        def __init__(self, rows):
+            self.rows = rows
+
+        def mapInArrow(self, run, schema):
+            pieces = self.rows.mapInArrow(run, schema)
+            sizes.extend(r[0] for r in pieces.select(F.length("sums")).collect())
+            return pieces
+
+    def work(row):
+        sparse = np.zeros((3, 1 << 16))
+        sparse[:, row["id"]] = row["id"] + 0.5
+        return {"sparse": sparse, "one": np.ones(1)}
+
+    found = training.summed(Watched(spark.range(0, 40, 1, 4)), work, {"sparse": (3, 1 << 16), "one": (1,)})
+    assert found["one"] == [40] and (found["sparse"][:, :40] == np.arange(40) + 0.5).all()
+    assert not found["sparse"][:, 40:].any() and len(sizes) == 16 and max(sizes) < 2000
+
+
 def test_classifiers_without_labels(documents, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r["toxic_pred"] for r in score_toxicity(documents, labels, F.lit(True)).collect()} == {0}
